@@ -1,0 +1,36 @@
+"""Running sums within very long ordered groups, without one task per group.
+
+A plain ``sum().over(partitionBy(key).orderBy(pos))`` puts each group in a
+single task; one export file holding a third of all lines would then run in
+one task. Here each group is cut into chunks of ``chunk`` positions: chunk
+totals are aggregated (map-side combined), a small window over chunk totals
+gives each chunk its offset, and the per-row running sum is taken inside
+``(key, chunk)`` windows, which spread over all tasks.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window, functions as F
+
+
+def running_sum(df: DataFrame, keys, order: str, value: str, out: str,
+                chunk: int = 1 << 16, inclusive: bool = True) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over rows of the same ``keys`` up to this row's ``order``.
+
+    ``order`` must be unique within a group (as a line number is within a
+    file). With ``inclusive=False`` the row's own value is left out.
+    """
+    keys = list(keys)
+    ck = "_chunk"
+    chunked = df.withColumn(ck, F.floor(F.col(order) / F.lit(chunk)))
+    totals = chunked.groupBy(*keys, ck).agg(F.sum(value).alias("_ctotal"))
+    before = Window.partitionBy(*keys).orderBy(ck).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*keys, ck, F.coalesce(F.sum("_ctotal").over(before), F.lit(0)).alias("_coff"))
+    upto = Window.partitionBy(*keys, ck).orderBy(order).rowsBetween(
+        Window.unboundedPreceding, 0 if inclusive else -1)
+    within = F.coalesce(F.sum(value).over(upto), F.lit(0))
+    return (
+        chunked.join(offsets, keys + [ck], "inner")
+        .withColumn(out, F.col("_coff") + within)
+        .drop(ck, "_coff")
+    )
