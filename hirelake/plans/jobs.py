@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirelake.plans import kpis, profiles, quality, reports
+from hirelake.plans import kpis, pipeline, profiles, quality, reports, sql
+from hirelake.sources import audit, csv_loaders, exports, json_docs
 from hirelake.sources.tables import TableSet
 
 
@@ -233,3 +234,83 @@ def company_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return profiles.company_profiles(t["companies"], t["company_industries"],
                                      t["company_specialities"], t["employee_counts"])
+
+
+# Loading the export files.
+def _exports(spark: SparkSession, tables_dir: str):
+    t = _t(spark, tables_dir)
+    return t["csv_exports"], t["json_exports"]
+
+
+def load_postings_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return csv_loaders.load_postings(_exports(spark, tables_dir)[0])
+
+
+def load_benefits_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return csv_loaders.load_benefits(_exports(spark, tables_dir)[0])
+
+
+def load_employee_counts_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return csv_loaders.load_employee_counts(_exports(spark, tables_dir)[0])
+
+
+def load_job_skills_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return csv_loaders.load_job_skills(_exports(spark, tables_dir)[0])
+
+
+def posting_header_binding(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return csv_loaders.posting_header_binding(_exports(spark, tables_dir)[0])
+
+
+def ragged_posting_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return csv_loaders.ragged_posting_records(_exports(spark, tables_dir)[0])
+
+
+def export_file_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return exports.file_inventory(*_exports(spark, tables_dir))
+
+
+def load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.load_audit(*_exports(spark, tables_dir))
+
+
+def land_json_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return json_docs.land_json_exports(_exports(spark, tables_dir)[1])
+
+
+def json_rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return json_docs.rejected_lines(_exports(spark, tables_dir)[1])
+
+
+def _clean(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
+    landing = json_docs.landing_table(_exports(spark, tables_dir)[1], kind)
+    return json_docs.CLEANERS[kind](landing)
+
+
+def clean_companies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _clean(spark, tables_dir, "companies")
+
+
+def clean_company_industries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _clean(spark, tables_dir, "company_industries")
+
+
+def clean_company_specialities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _clean(spark, tables_dir, "company_specialities")
+
+
+def clean_job_industries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _clean(spark, tables_dir, "job_industries")
+
+
+# Pipelines that store tables in the session catalog (database ``hirelake``).
+def rebuild_all_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pipeline.rebuild_all_tables(spark, tables_dir, pipeline.DEFAULT_DATABASE)
+
+
+def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pipeline.dashboard_refresh(spark, tables_dir, pipeline.DEFAULT_DATABASE)
+
+
+def sql_query_lowercase(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sql.run_sql(spark, sql.WORK_TYPE_QUERY, tables_dir)

@@ -1,0 +1,97 @@
+"""Rebuild every stored table from the export files, and refresh the dashboard tables.
+
+``rebuild_all_tables`` is one rerunnable run: it ensures the database
+exists, parses the CSV exports once into a staging table of records and the
+JSON exports once into a staging table of checked documents (each written
+table cuts the lineage, so a lost executor recomputes from the stage, not
+from the raw lines), then replaces the 13 tables whole, plus the quarantine
+of malformed JSON lines and the per-file load audit. Every step overwrites,
+so a rerun, or a restart after a stop part-way, gives the same tables.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, functions as F
+
+from hirelake.operators.pairs import industries_frame
+from hirelake.plans import kpis
+from hirelake.sources import json_docs
+from hirelake.sources.audit import load_audit_from
+from hirelake.sources.csv_loaders import POSITIONAL, positional_from_records, postings_from_records
+from hirelake.sources.csv_records import parsed_records
+from hirelake.sources.tables import TableSet, ensure_database, lowercase_columns, replace_table
+
+DEFAULT_DATABASE = "hirelake"
+
+LANDING_TABLES = ["companies_json", "company_industries_json", "company_specialities_json",
+                  "job_industries_json"]
+REBUILT_TABLES = ["job_postings", "benefits", "employee_counts", "job_skills", *LANDING_TABLES,
+                  "companies", "company_industries", "company_specialities", "job_industries", "industries"]
+QUARANTINE_TABLE = "json_rejected_lines"
+AUDIT_TABLE = "load_audit"
+
+DASHBOARD = {
+    "kpi_top_titles": lambda t: kpis.kpi_top_titles(t["job_postings"], t["job_industries"]),
+    "kpi_top_paid_titles": lambda t: kpis.kpi_top_paid_titles(t["job_postings"], t["job_industries"]),
+    "kpi_postings_by_company_size": lambda t: kpis.kpi_postings_by_company_size(
+        t["employee_counts"], t["companies"], t["job_postings"]),
+    "kpi_postings_by_industry": lambda t: kpis.kpi_postings_by_industry(t["job_postings"], t["job_industries"]),
+    "kpi_postings_by_work_type": lambda t: kpis.kpi_postings_by_work_type(t["job_postings"]),
+}
+
+
+def _row_counts(spark: SparkSession, database: str, names, label: str) -> DataFrame:
+    parts = [spark.table(f"`{database}`.`{n}`").agg(F.count(F.lit(1)).alias("row_count"))
+             .select(F.lit(n).alias(label), "row_count") for n in names]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def rebuild_all_tables(spark: SparkSession, base_path: str, database: str = DEFAULT_DATABASE) -> DataFrame:
+    """Load every export file under ``base_path`` into ``database``; return (table_name, row_count)."""
+    ensure_database(spark, database)
+    exports = TableSet(spark, base_path)
+    csv_lines, json_lines = exports["csv_exports"], exports["json_exports"]
+
+    def stored(name: str) -> DataFrame:
+        return spark.table(f"`{database}`.`{name}`")
+
+    # Stage 1: parse each export format once.
+    replace_table(parsed_records(csv_lines), database, "_stage_csv_records")
+    replace_table(json_docs.classify_lines(json_lines), database, "_stage_json_lines")
+    records, checked = stored("_stage_csv_records"), stored("_stage_json_lines")
+
+    # Stage 2: typed CSV tables.
+    replace_table(postings_from_records(records), database, "job_postings")
+    for kind, schema in POSITIONAL.items():
+        replace_table(positional_from_records(records, kind, schema), database, kind)
+
+    # Stage 3: JSON landing tables, quarantine, clean tables.
+    good = checked.where(F.col("ok"))
+    for kind, cleaner in json_docs.CLEANERS.items():
+        replace_table(good.where(F.col("kind") == kind).select("data"), database, f"{kind}_json")
+        replace_table(cleaner(stored(f"{kind}_json")), database, kind)
+    replace_table(checked.where(~F.col("ok")).select(
+        "file_name", "kind", "line_no", F.col("line").alias("raw_text")), database, QUARANTINE_TABLE)
+
+    # Stage 4: seeded dimension and the load audit.
+    replace_table(industries_frame(spark), database, "industries")
+    replace_table(load_audit_from(records, checked, csv_lines, json_lines), database, AUDIT_TABLE)
+
+    return _row_counts(spark, database, REBUILT_TABLES, "table_name")
+
+
+def dashboard_refresh(spark: SparkSession, tables_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
+    """Recompute the five dashboard results from the tables in ``tables_dir``; store each under its name.
+
+    Column names are stored lower-case. Empty inputs give empty, typed tables.
+    Returns (kpi, row_count) read back from the stored tables.
+    """
+    ensure_database(spark, database)
+    t = TableSet(spark, tables_dir)
+    for name, build in DASHBOARD.items():
+        replace_table(lowercase_columns(build(t)), database, name)
+    return _row_counts(spark, database, list(DASHBOARD), "kpi")
+
