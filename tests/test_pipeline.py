@@ -1,0 +1,39 @@
+"""The rebuild pipeline and dashboard refresh store the same tables on every run."""
+
+import os
+
+from hirelake.plans import pipeline, sql
+from hirelake.sources import csv_loaders, json_docs
+from tests.conftest import data_root
+
+
+def test_rebuild_twice_gives_same_tables(spark):
+    base = os.path.join(data_root(), "sf0.01")
+    first = {r.table_name: r.row_count for r in pipeline.rebuild_all_tables(spark, base, "rebuild_test").collect()}
+    snapshot = {t: sorted(map(repr, spark.table(f"rebuild_test.{t}").collect()))
+                for t in ["job_postings", "companies", "job_industries", "industries"]}
+    second = {r.table_name: r.row_count for r in pipeline.rebuild_all_tables(spark, base, "rebuild_test").collect()}
+    assert first == second and len(first) == 13
+    for t, rows in snapshot.items():
+        assert sorted(map(repr, spark.table(f"rebuild_test.{t}").collect())) == rows
+    lines = spark.read.parquet(f"{base}/csv_exports.parquet")
+    assert first["job_postings"] == csv_loaders.load_postings(lines).count()
+    jl = spark.read.parquet(f"{base}/json_exports.parquet")
+    assert first["job_industries"] == json_docs.clean_job_industries(json_docs.landing_table(jl, "job_industries")).count()
+    assert first["industries"] == 10
+    assert spark.table("rebuild_test.companies_json").columns == ["data"]
+    rejected = spark.table("rebuild_test.json_rejected_lines").count()
+    assert rejected == json_docs.rejected_lines(jl).count()
+
+
+def test_dashboard_refresh_stores_lowercase_results(spark):
+    base = os.path.join(data_root(), "sf0.01")
+    got = {r.kpi: r.row_count for r in pipeline.dashboard_refresh(spark, base, "refresh_test").collect()}
+    assert set(got) == set(pipeline.DASHBOARD) and got["kpi_top_titles"] == 10
+    assert spark.table("refresh_test.kpi_postings_by_work_type").columns == ["work_type", "cnt"]
+
+
+def test_sql_lowercases_columns(spark):
+    base = os.path.join(data_root(), "sf0.01")
+    df = sql.run_sql(spark, sql.WORK_TYPE_QUERY, base)
+    assert df.columns == ["work_type", "cnt"]
