@@ -4,11 +4,10 @@ from hirelake.operators.pairs import posting_industry_pairs, industries_frame, w
 from hirelake.operators.ranking import top_k, top_k_per_group
 from hirelake.operators.sampling import sample_fraction, stable_sample
 from hirelake.operators.paging import paginate
-from hirelake.operators.prefix import running_sum
-from hirelake.operators.sizing import broadcast_if_small
+from hirelake.operators.sizing import broadcast_if_few, broadcast_if_small
 
 __all__ = [
     "posting_industry_pairs", "industries_frame", "with_industry_labels",
     "top_k", "top_k_per_group", "sample_fraction", "stable_sample", "paginate",
-    "running_sum", "broadcast_if_small",
+    "broadcast_if_small", "broadcast_if_few",
 ]

@@ -287,3 +287,13 @@ def test_load_audit_laws(spark, folder):
     for r in rows:
         if r.file_name in files:
             assert r.records == len(_csv_records(files[r.file_name])) - 1
+
+
+@pytest.mark.parametrize("chunk", [1, 2, 3, 7])
+def test_records_across_chunk_boundaries(spark, chunk):
+    text = ('a,b,c\n1,"x\ny\n""z""\nw",2\n3,"",4\n"p,q","r\n\n\ns",\n5,6,7\n"open\nlong\nfield\nhere\nend",8,9\n'
+            ',,\n"last ""one""",x,y')
+    files = {"job_postings/a.csv": text, "job_postings/b.csv": 'h\n"1\n2"\n3'}
+    want = [(f, i, tuple(r)) for f, t in files.items() for i, r in enumerate(_csv_records(t.split("\n")), 1)]
+    got = [(r.file_name, r.record_no, tuple(r.fields)) for r in parsed_records(_lines(spark, files), chunk=chunk).collect()]
+    _same(got, want)
