@@ -193,6 +193,15 @@ def paginate_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.paginate_postings(_t(spark, tables_dir)["job_postings"])
 
 
+def annualised_salary_by_title_industry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return reports.annualised_salary_by_title_industry(t["job_postings"], t["job_industries"])
+
+
+def postings_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.postings_by_state(_t(spark, tables_dir)["job_postings"])
+
+
 # Data-quality reports.
 def postings_without_industry(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)

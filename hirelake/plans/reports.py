@@ -216,7 +216,58 @@ def paginate_postings(postings: DataFrame, page: int = 3, size: int = 50) -> Dat
     return page_df.select("position", *PAGE_ORDER)
 
 
+# Pay periods converted to a year: 40 hours a week, 52 weeks a year.
+YEARLY_FACTORS = {"YEARLY": 1, "MONTHLY": 12, "BIWEEKLY": 26, "WEEKLY": 52, "HOURLY": 2080}
+
+
+def yearly_salary(salary: str = "max_salary", period: str = "pay_period"):
+    """``max_salary`` scaled to a year by its pay period; null for an unknown period."""
+    factor = F.lit(None).cast("double")
+    for name, mult in reversed(list(YEARLY_FACTORS.items())):
+        factor = F.when(F.col(period) == name, F.lit(float(mult))).otherwise(factor)
+    return F.col(salary) * factor
+
+
+def annualised_salary_by_title_industry(postings: DataFrame, job_industries: DataFrame) -> DataFrame:
+    """Mean yearly salary per (title, industry id, currency) over salaried pairs with a known pay period.
+
+    The dashboard's salary ranking averages hourly and yearly figures together;
+    this converts each to a year first and keeps currencies apart (case and
+    surrounding spaces ignored), so like is compared with like.
+    """
+    salaried = (postings.where(F.col("max_salary").isNotNull())
+                .withColumn("_yearly", yearly_salary())
+                .where(F.col("_yearly").isNotNull()))
+    pairs = posting_industry_pairs(salaried, job_industries, "title", "currency", "_yearly")
+    return (pairs.groupBy("title", F.col("industry_id").alias("industry"),
+                          F.upper(F.trim(F.col("currency"))).alias("currency"))
+            .agg(_cnt().alias("cnt"), F.avg("_yearly").alias("avg_yearly_salary")))
+
+
+def postings_by_state(postings: DataFrame) -> DataFrame:
+    """Postings per US state code taken from ``City, ST`` locations; other locations form the null group."""
+    state = F.regexp_extract(F.col("location"), r",\s*([A-Z]{2})\s*$", 1)
+    return (postings.groupBy(F.when(state != "", state).alias("state"))
+            .agg(_cnt().alias("cnt"), F.count("max_salary").alias("salaried"))
+            .orderBy(F.col("cnt").desc(), F.col("state").asc_nulls_last()))
+
+
 # Reference SQL (DuckDB dialect) over the stored tables.
+ANNUALISED_SALARY_SQL = """
+SELECT jp.title AS title, ji.industry_id AS industry, upper(trim(jp.currency)) AS currency, COUNT(*) AS cnt,
+       AVG(jp.max_salary * CASE jp.pay_period WHEN 'YEARLY' THEN 1 WHEN 'MONTHLY' THEN 12 WHEN 'BIWEEKLY' THEN 26
+                                            WHEN 'WEEKLY' THEN 52 WHEN 'HOURLY' THEN 2080 END) AS avg_yearly_salary
+FROM job_postings jp JOIN job_industries ji ON jp.job_id = ji.job_id
+WHERE jp.max_salary IS NOT NULL AND jp.pay_period IN ('YEARLY', 'MONTHLY', 'BIWEEKLY', 'WEEKLY', 'HOURLY')
+GROUP BY 1, 2, 3
+"""
+
+POSTINGS_BY_STATE_SQL = r"""
+SELECT NULLIF(regexp_extract(location, ',\s*([A-Z]{2})\s*$', 1), '') AS state, COUNT(*) AS cnt,
+       COUNT(max_salary) AS salaried
+FROM job_postings GROUP BY 1 ORDER BY cnt DESC, state ASC NULLS LAST
+"""
+
 POSTINGS_BY_EXPERIENCE_LEVEL_SQL = """
 SELECT formatted_experience_level AS level, COUNT(*) AS cnt, COUNT(max_salary) AS salaried,
        AVG(max_salary) AS avg_salary

@@ -44,6 +44,9 @@ CASES = {
     "latest_headcount_per_company": (jobs.latest_headcount_per_company, reports.LATEST_HEADCOUNT_SQL, False),
     "headcount_growth_per_company": (jobs.headcount_growth_per_company, reports.HEADCOUNT_GROWTH_SQL, False),
     "postings_in_salary_range": (jobs.postings_in_salary_range, reports.POSTINGS_IN_SALARY_RANGE_SQL, False),
+    "annualised_salary_by_title_industry": (jobs.annualised_salary_by_title_industry,
+                                            reports.ANNUALISED_SALARY_SQL, False),
+    "postings_by_state": (jobs.postings_by_state, reports.POSTINGS_BY_STATE_SQL, True),
     "sample_postings_stable": (jobs.sample_postings_stable, reports.SAMPLE_POSTINGS_STABLE_SQL, False),
     "paginate_postings": (jobs.paginate_postings, reports.PAGINATE_POSTINGS_SQL, False),
     "postings_without_industry": (jobs.postings_without_industry, quality.POSTINGS_WITHOUT_INDUSTRY_SQL, False),
