@@ -53,7 +53,7 @@ def company_profiles(companies: DataFrame, company_industries: DataFrame,
                        "time_recorded", "employee_count", "follower_count")
 
 
-# Reference SQL (DuckDB dialect) over the stored tables.
+# The same results stated in DuckDB SQL over the stored tables; the tests compare the two.
 POSTINGS_ENRICHED_SQL = """
 SELECT jp.job_id, jp.title, jp.company_name,
   COALESCE((SELECT list_sort(list(DISTINCT ji.industry_id)) FROM job_industries ji

@@ -86,7 +86,7 @@ def work_type_crosstab(postings: DataFrame) -> DataFrame:
     return postings.groupBy("formatted_work_type", "work_type").agg(F.count(F.lit(1)).alias("cnt"))
 
 
-# Reference SQL (DuckDB dialect) over the stored tables.
+# The same results stated in DuckDB SQL over the stored tables; the tests compare the two.
 POSTINGS_WITHOUT_INDUSTRY_SQL = """
 SELECT job_id, title, company_name FROM job_postings jp
 WHERE jp.job_id IS NULL OR NOT EXISTS (SELECT 1 FROM job_industries ji WHERE ji.job_id = jp.job_id)

@@ -252,7 +252,7 @@ def postings_by_state(postings: DataFrame) -> DataFrame:
             .orderBy(F.col("cnt").desc(), F.col("state").asc_nulls_last()))
 
 
-# Reference SQL (DuckDB dialect) over the stored tables.
+# The same results stated in DuckDB SQL over the stored tables; the tests compare the two.
 ANNUALISED_SALARY_SQL = """
 SELECT jp.title AS title, ji.industry_id AS industry, upper(trim(jp.currency)) AS currency, COUNT(*) AS cnt,
        AVG(jp.max_salary * CASE jp.pay_period WHEN 'YEARLY' THEN 1 WHEN 'MONTHLY' THEN 12 WHEN 'BIWEEKLY' THEN 26

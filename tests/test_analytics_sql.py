@@ -1,4 +1,4 @@
-"""Every analytic agrees with its reference SQL, run by DuckDB over the same tables."""
+"""Every analytic agrees with the DuckDB SQL stating the same result over the same tables."""
 
 import os
 
@@ -8,7 +8,7 @@ from hirelake.plans import jobs, kpis, profiles, quality, reports
 from tests.conftest import data_root
 from tests.helpers import compare, duck
 
-# (job, reference SQL, whether the row order is part of the result)
+# (job, DuckDB SQL, whether the row order is part of the result)
 CASES = {
     "top_titles": (jobs.top_titles, kpis.TOP_TITLES_SQL, True),
     "top_paid_titles": (jobs.top_paid_titles, kpis.TOP_PAID_TITLES_SQL, True),
@@ -63,7 +63,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, name, folder):
+def test_matches_duckdb_sql(spark, name, folder):
     tables_dir = os.path.join(data_root(), folder)
     job, sql, ordered = CASES[name]
     compare(job(spark, tables_dir), duck(tables_dir), sql, ordered=ordered)
