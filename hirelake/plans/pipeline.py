@@ -13,13 +13,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from hirelake.operators.pairs import industries_frame
+from hirelake import schemas
 from hirelake.plans import kpis
 from hirelake.sources import json_docs
 from hirelake.sources.audit import load_audit_from
 from hirelake.sources.csv_loaders import POSITIONAL, positional_from_records, postings_from_records
 from hirelake.sources.csv_records import parsed_records
-from hirelake.sources.tables import TableSet, ensure_database, lowercase_columns, replace_table
+from hirelake.sources.tables import (
+    TableSet, create_empty_table, ensure_database, insert_rows, lowercase_columns, replace_table,
+)
 
 DEFAULT_DATABASE = "hirelake"
 
@@ -58,6 +60,12 @@ def rebuild_all_tables(spark: SparkSession, base_path: str, database: str = DEFA
     def stored(name: str) -> DataFrame:
         return spark.table(f"`{database}`.`{name}`")
 
+    # Stage 0: the typed tables exist, empty, before anything is loaded into them.
+    for name, schema in schemas.TYPED_TABLES.items():
+        create_empty_table(spark, database, name, schema)
+    for name in LANDING_TABLES:
+        create_empty_table(spark, database, name, schemas.LANDING)
+
     # Stage 1: parse each export format once.
     replace_table(parsed_records(csv_lines), database, "_stage_csv_records")
     replace_table(json_docs.classify_lines(json_lines), database, "_stage_json_lines")
@@ -77,7 +85,7 @@ def rebuild_all_tables(spark: SparkSession, base_path: str, database: str = DEFA
         "file_name", "kind", "line_no", F.col("line").alias("raw_text")), database, QUARANTINE_TABLE)
 
     # Stage 4: seeded dimension and the load audit.
-    replace_table(industries_frame(spark), database, "industries")
+    insert_rows(spark, database, "industries", schemas.INDUSTRY_SEED, ["industry_id", "industry_name"])
     replace_table(load_audit_from(records, checked, csv_lines, json_lines), database, AUDIT_TABLE)
 
     return _row_counts(spark, database, REBUILT_TABLES, "table_name")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -60,6 +60,21 @@ def replace_table(df: DataFrame, database: str, name: str, location: str | None
     return fq
 
 
+def create_empty_table(spark: SparkSession, database: str, name: str, schema) -> str:
+    """Create ``database.name`` with ``schema`` and no rows, discarding any earlier table."""
+    return replace_table(spark.createDataFrame([], schema), database, name)
+
+
+def insert_rows(spark: SparkSession, database: str, name: str, rows, columns) -> None:
+    """Append literal ``rows`` to an existing table, binding them to ``columns`` by name."""
+    target = spark.table(f"`{database}`.`{name}`")
+    types = {f.name: f.dataType for f in target.schema.fields}
+    schema = ", ".join(f"`{c}` {types[c].simpleString()}" for c in columns)
+    new = spark.createDataFrame(list(rows), schema)
+    ordered = new.select(*[new[c] if c in columns else F.lit(None).cast(t).alias(c) for c, t in types.items()])
+    ordered.write.mode("append").insertInto(f"`{database}`.`{name}`")
+
+
 def lowercase_columns(df: DataFrame) -> DataFrame:
     """Rename every column to lower case; stays lazy."""
     return df.toDF(*[c.lower() for c in df.columns])
