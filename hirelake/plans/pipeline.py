@@ -7,10 +7,14 @@ table cuts the lineage, so a lost executor recomputes from the stage, not
 from the raw lines), then replaces the 13 tables whole, plus the quarantine
 of malformed JSON lines and the per-file load audit. Every step overwrites,
 so a rerun, or a restart after a stop part-way, gives the same tables.
+Writes that do not depend on each other are submitted together as
+concurrent Spark jobs.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from hirelake import schemas
@@ -42,6 +46,13 @@ DASHBOARD = {
 }
 
 
+def run_concurrently(tasks, workers: int = 4) -> None:
+    """Run independent table writes as concurrent Spark jobs; re-raise the first failure."""
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        for future in [pool.submit(t) for t in tasks]:
+            future.result()
+
+
 def _row_counts(spark: SparkSession, database: str, names, label: str) -> DataFrame:
     parts = [spark.table(f"`{database}`.`{n}`").agg(F.count(F.lit(1)).alias("row_count"))
              .select(F.lit(n).alias(label), "row_count") for n in names]
@@ -61,32 +72,34 @@ def rebuild_all_tables(spark: SparkSession, base_path: str, database: str = DEFA
         return spark.table(f"`{database}`.`{name}`")
 
     # Stage 0: the typed tables exist, empty, before anything is loaded into them.
-    for name, schema in schemas.TYPED_TABLES.items():
-        create_empty_table(spark, database, name, schema)
-    for name in LANDING_TABLES:
-        create_empty_table(spark, database, name, schemas.LANDING)
+    run_concurrently(
+        [lambda n=n, sc=sc: create_empty_table(spark, database, n, sc) for n, sc in schemas.TYPED_TABLES.items()]
+        + [lambda n=n: create_empty_table(spark, database, n, schemas.LANDING) for n in LANDING_TABLES])
 
     # Stage 1: parse each export format once.
-    replace_table(parsed_records(csv_lines), database, "_stage_csv_records")
-    replace_table(json_docs.classify_lines(json_lines), database, "_stage_json_lines")
+    run_concurrently([
+        lambda: replace_table(parsed_records(csv_lines), database, "_stage_csv_records"),
+        lambda: replace_table(json_docs.classify_lines(json_lines), database, "_stage_json_lines"),
+    ])
     records, checked = stored("_stage_csv_records"), stored("_stage_json_lines")
-
-    # Stage 2: typed CSV tables.
-    replace_table(postings_from_records(records), database, "job_postings")
-    for kind, schema in POSITIONAL.items():
-        replace_table(positional_from_records(records, kind, schema), database, kind)
-
-    # Stage 3: JSON landing tables, quarantine, clean tables.
     good = checked.where(F.col("ok"))
-    for kind, cleaner in json_docs.CLEANERS.items():
-        replace_table(good.where(F.col("kind") == kind).select("data"), database, f"{kind}_json")
-        replace_table(cleaner(stored(f"{kind}_json")), database, kind)
-    replace_table(checked.where(~F.col("ok")).select(
-        "file_name", "kind", "line_no", F.col("line").alias("raw_text")), database, QUARANTINE_TABLE)
 
-    # Stage 4: seeded dimension and the load audit.
-    insert_rows(spark, database, "industries", schemas.INDUSTRY_SEED, ["industry_id", "industry_name"])
-    replace_table(load_audit_from(records, checked, csv_lines, json_lines), database, AUDIT_TABLE)
+    # Stage 2: typed CSV tables, JSON landing tables, quarantine, seeded dimension, load audit.
+    run_concurrently(
+        [lambda: replace_table(postings_from_records(records), database, "job_postings")]
+        + [lambda k=k, sc=sc: replace_table(positional_from_records(records, k, sc), database, k)
+           for k, sc in POSITIONAL.items()]
+        + [lambda k=k: replace_table(good.where(F.col("kind") == k).select("data"), database, f"{k}_json")
+           for k in json_docs.CLEANERS]
+        + [lambda: replace_table(checked.where(~F.col("ok")).select(
+               "file_name", "kind", "line_no", F.col("line").alias("raw_text")), database, QUARANTINE_TABLE),
+           lambda: insert_rows(spark, database, "industries", schemas.INDUSTRY_SEED,
+                               ["industry_id", "industry_name"]),
+           lambda: replace_table(load_audit_from(records, checked, csv_lines, json_lines), database, AUDIT_TABLE)])
+
+    # Stage 3: clean tables from the stored landing tables.
+    run_concurrently([lambda k=k, c=c: replace_table(c(stored(f"{k}_json")), database, k)
+                      for k, c in json_docs.CLEANERS.items()])
 
     return _row_counts(spark, database, REBUILT_TABLES, "table_name")
 
@@ -99,7 +112,7 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str, database: str = DEFA
     """
     ensure_database(spark, database)
     t = TableSet(spark, tables_dir)
-    for name, build in DASHBOARD.items():
-        replace_table(lowercase_columns(build(t)), database, name)
+    run_concurrently([lambda n=n, b=b: replace_table(lowercase_columns(b(t)), database, n)
+                      for n, b in DASHBOARD.items()])
     return _row_counts(spark, database, list(DASHBOARD), "kpi")
 
