@@ -297,3 +297,30 @@ def test_records_across_chunk_boundaries(spark, chunk):
     want = [(f, i, tuple(r)) for f, t in files.items() for i, r in enumerate(_csv_records(t.split("\n")), 1)]
     got = [(r.file_name, r.record_no, tuple(r.fields)) for r in parsed_records(_lines(spark, files), chunk=chunk).collect()]
     _same(got, want)
+
+
+def _landing(spark, lines):
+    df = spark.createDataFrame([("companies/f.json", i + 1, s) for i, s in enumerate(lines)], schemas.EXPORT_LINES)
+    return json_docs.landing_table(df, "companies")
+
+
+def test_company_ids_sizes_and_keys(spark):
+    # Made-up company documents: numeric and quoted ids, loose sizes, a capitalised key.
+    docs = ['[{"company_id": 1, "company_size": 2.0}, {"company_id": "2", "company_size": "4"}, '
+            '{"company_id": "00123", "company_size": 2.5}, {"Company_Id": "9", "company_size": null}, {}]',
+            '[]', 'null', '3', '{"company_id": "7", "name": "bare"}']
+    rows = [(r.company_id, r.company_size, r.name) for r in json_docs.clean_companies(_landing(spark, docs)).collect()]
+    assert sorted(rows, key=repr) == sorted([("1", 2, None), ("2", 4, None), ("00123", 3, None), (None, None, None),
+                                             (None, None, None), (None, None, None), (None, None, None)], key=repr)
+
+
+def test_company_size_text_fails(spark):
+    with pytest.raises(PySparkException):
+        json_docs.clean_companies(_landing(spark, ['[{"company_id": "1", "company_size": "x"}]'])).collect()
+
+
+def test_bad_element_rejects_whole_line(spark):
+    # Made-up line: a valid first element followed by a broken one.
+    df = spark.createDataFrame([("job_industries/f.json", 1, '[{"job_id": "1"}, {bad}]')], schemas.EXPORT_LINES)
+    assert json_docs.land_json_exports(df).count() == 0
+    assert [r.line_no for r in json_docs.rejected_lines(df).collect()] == [1]
