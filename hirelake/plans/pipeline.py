@@ -23,6 +23,7 @@ from hirelake.sources import json_docs
 from hirelake.sources.audit import load_audit_from
 from hirelake.sources.csv_loaders import POSITIONAL, positional_from_records, postings_from_records
 from hirelake.sources.csv_records import parsed_records
+from hirelake.sources.files import read_export_lines
 from hirelake.sources.tables import (
     TableSet, create_empty_table, ensure_database, insert_rows, lowercase_columns, replace_table,
 )
@@ -63,10 +64,24 @@ def _row_counts(spark: SparkSession, database: str, names, label: str) -> DataFr
 
 
 def rebuild_all_tables(spark: SparkSession, base_path: str, database: str = DEFAULT_DATABASE) -> DataFrame:
-    """Load every export file under ``base_path`` into ``database``; return (table_name, row_count)."""
-    ensure_database(spark, database)
+    """Load the export line tables under ``base_path`` (``csv_exports``, ``json_exports``) into ``database``.
+
+    Returns (table_name, row_count) for the 13 tables.
+    """
     exports = TableSet(spark, base_path)
-    csv_lines, json_lines = exports["csv_exports"], exports["json_exports"]
+    return rebuild_from_lines(spark, exports["csv_exports"], exports["json_exports"], database)
+
+
+def rebuild_from_files(spark: SparkSession, base_path: str, database: str = DEFAULT_DATABASE) -> DataFrame:
+    """Load raw export files ``{base_path}/<kind>/*.csv`` and ``*.json`` into ``database``."""
+    return rebuild_from_lines(spark, read_export_lines(spark, base_path, "csv"),
+                              read_export_lines(spark, base_path, "json"), database)
+
+
+def rebuild_from_lines(spark: SparkSession, csv_lines: DataFrame, json_lines: DataFrame,
+                       database: str = DEFAULT_DATABASE) -> DataFrame:
+    """Replace the 13 tables of ``database`` from CSV and JSON export lines ``(file_name, line_no, line)``."""
+    ensure_database(spark, database)
 
     def stored(name: str) -> DataFrame:
         return spark.table(f"`{database}`.`{name}`")

@@ -2,9 +2,10 @@
 
 Each job is a file-source stream whose progress (which files were taken in
 which micro-batch) lives in its checkpoint folder, so a stop and restart
-resumes without loss or repeats. A micro-batch holds whole new files (one
-row per file, ``wholetext``); inside ``foreachBatch`` the files are cut into
-lines and go through the same distributed loaders as the batch pipeline.
+resumes without loss or repeats. New files are read as splittable text;
+inside ``foreachBatch`` their lines are numbered (``sources.files``) and go
+through the same distributed loaders as the batch pipeline, so a large
+delivered file is spread over many tasks.
 
 Output is written to ``{table}/batch=<id>``, replacing that folder: if a
 micro-batch is replayed after a failure (its output written, its commit not
@@ -21,22 +22,13 @@ from hirelake import schemas
 from hirelake.sources import json_docs
 from hirelake.sources.csv_loaders import positional_from_records, postings_from_records
 from hirelake.sources.csv_records import parsed_records
+from hirelake.sources.files import number_lines, text_scan
 from hirelake.plans.reports import latest_headcount_per_company
 
 
 def _file_stream(spark: SparkSession, source_dir: str, max_files: int) -> DataFrame:
-    return (spark.readStream.format("text").option("wholetext", "true")
-            .option("maxFilesPerTrigger", str(max_files))
-            .load(source_dir)
-            .select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("text")))
-
-
-def file_lines(files: DataFrame) -> DataFrame:
-    """``(file_name, text)`` -> ``(file_name, line_no, line)``; the line feed ending the text adds no line."""
-    body = F.when(F.col("text").endswith("\n"), F.expr("substring(text, 1, length(text) - 1)")).otherwise(F.col("text"))
-    return (files.where(F.length("text") > 0)
-            .select("file_name", F.posexplode(F.split(body, "\n", -1)).alias("_pos", "line"))
-            .select("file_name", (F.col("_pos") + 1).cast("long").alias("line_no"), "line"))
+    reader = spark.readStream.option("maxFilesPerTrigger", str(max_files))
+    return text_scan(reader, source_dir)
 
 
 def _batch_path(table_path: str, batch_id: int) -> str:
@@ -54,7 +46,7 @@ def start_postings_ingest(spark: SparkSession, source_dir: str, table_path: str,
     """Append typed postings from posting CSV files as they arrive; each file binds by its own header."""
 
     def handle(files: DataFrame, batch_id: int) -> None:
-        rows = postings_from_records(parsed_records(file_lines(files)), kind=None)
+        rows = postings_from_records(parsed_records(number_lines(files)), kind=None)
         rows.write.mode("overwrite").parquet(_batch_path(table_path, batch_id))
 
     return _run(_file_stream(spark, source_dir, max_files), handle, checkpoint, available_now, "postings_ingest")
@@ -67,7 +59,7 @@ def start_json_ingest(spark: SparkSession, source_dir: str, table_path: str, qua
     cleaner = json_docs.CLEANERS[kind]
 
     def handle(files: DataFrame, batch_id: int) -> None:
-        lines = file_lines(files).withColumn("file_name", F.concat(F.lit(f"{kind}/"), F.col("file_name")))
+        lines = number_lines(files).withColumn("file_name", F.concat(F.lit(f"{kind}/"), F.col("file_name")))
         checked = json_docs.classify_lines(lines).persist()
         try:
             cleaner(checked.where(F.col("ok")).select("data")).write.mode("overwrite").parquet(
@@ -95,7 +87,7 @@ def start_headcount_latest(spark: SparkSession, source_dir: str, table_path: str
     """
 
     def handle(files: DataFrame, batch_id: int) -> None:
-        rows = positional_from_records(parsed_records(file_lines(files)), None, schemas.EMPLOYEE_COUNTS)
+        rows = positional_from_records(parsed_records(number_lines(files)), None, schemas.EMPLOYEE_COUNTS)
         prev = read_latest_version(spark, table_path, before=batch_id)
         merged = latest_headcount_per_company(rows if prev is None else rows.unionByName(prev))
         merged.write.mode("overwrite").parquet(_batch_path(table_path, batch_id))

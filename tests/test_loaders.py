@@ -324,3 +324,22 @@ def test_bad_element_rejects_whole_line(spark):
     df = spark.createDataFrame([("job_industries/f.json", 1, '[{"job_id": "1"}, {bad}]')], schemas.EXPORT_LINES)
     assert json_docs.land_json_exports(df).count() == 0
     assert [r.line_no for r in json_docs.rejected_lines(df).collect()] == [1]
+
+
+def test_raw_files_read_as_numbered_lines(spark, tmp_path):
+    from hirelake.sources.files import read_export_lines
+
+    d = os.path.join(data_root(), "odd")
+    want = set()
+    for table, ext in [("csv_exports", "csv"), ("json_exports", "json")]:
+        for name, lines in _files(d, table).items():
+            want |= {(name, i, line) for i, line in enumerate(lines, 1)}
+            path = tmp_path / name
+            path.parent.mkdir(parents=True, exist_ok=True)
+            path.write_text("".join(x + "\n" for x in lines), encoding="utf-8")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        got = {tuple(r) for ext in ("csv", "json") for r in read_export_lines(spark, str(tmp_path), ext).collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert got == want

@@ -37,3 +37,26 @@ def test_sql_lowercases_columns(spark):
     base = os.path.join(data_root(), "sf0.01")
     df = sql.run_sql(spark, sql.WORK_TYPE_QUERY, base)
     assert df.columns == ["work_type", "cnt"]
+
+
+def test_rebuild_from_raw_files_matches_line_tables(spark, tmp_path):
+    import duckdb
+
+    base = os.path.join(data_root(), "odd")
+    for table in ("csv_exports", "json_exports"):
+        rows = duckdb.connect().execute(
+            f"SELECT file_name, line FROM '{base}/{table}.parquet' ORDER BY file_name, line_no").fetchall()
+        texts = {}
+        for name, line in rows:
+            texts.setdefault(name, []).append(line + "\n")
+        for name, parts in texts.items():
+            path = tmp_path / name
+            path.parent.mkdir(parents=True, exist_ok=True)
+            path.write_text("".join(parts), encoding="utf-8")
+    from_tables = {r.table_name: r.row_count for r in pipeline.rebuild_all_tables(spark, base, "odd_tables").collect()}
+    from_files = {r.table_name: r.row_count for r in pipeline.rebuild_from_files(spark, str(tmp_path), "odd_files").collect()}
+    assert from_tables == from_files
+    for t in ("job_postings", "companies", "json_rejected_lines"):
+        a = sorted(map(repr, spark.table(f"odd_tables.{t}").collect()))
+        b = sorted(map(repr, spark.table(f"odd_files.{t}").collect()))
+        assert a == b

@@ -94,9 +94,3 @@ def test_running_counts_survive_restarts(spark):
     counts.start_work_type_counts(spark, src, res, ck).awaitTermination()
     got = ingest.read_latest_version(spark, res)
     assert _multiset(got) == _multiset(kpis.kpi_postings_by_work_type(postings))
-
-
-def test_file_lines_round_trip(spark):
-    files = spark.createDataFrame([("f", "a\nb\n\nc\n"), ("g", "x"), ("h", "")], "file_name string, text string")
-    got = sorted(tuple(r) for r in ingest.file_lines(files).collect())
-    assert got == [("f", 1, "a"), ("f", 2, "b"), ("f", 3, ""), ("f", 4, "c"), ("g", 1, "x")]
