@@ -139,10 +139,20 @@ def test_duplicate_header_fails(spark):
         csv_loaders.load_postings(_lines(spark, files)).collect()
 
 
+def test_duplicate_header_fails_without_records(spark):
+    files = {"job_postings/a.csv": "job_id,title", "job_postings/b.csv": "title, Title "}
+    with pytest.raises(PySparkException):
+        csv_loaders.load_postings(_lines(spark, files)).collect()
+    with pytest.raises(PySparkException):
+        csv_loaders.load_postings(_lines(spark, files)).count()
+
+
 def test_bad_number_fails(spark):
     files = {"job_postings/a.csv": "job_id,max_salary\n1,abc"}
     with pytest.raises(PySparkException):
         csv_loaders.load_postings(_lines(spark, files)).collect()
+    with pytest.raises(PySparkException):
+        csv_loaders.load_postings(_lines(spark, files)).select("job_id").count()
 
 
 def test_loose_literals(spark):
@@ -163,6 +173,8 @@ def test_header_only_file(spark):
 def test_strict_positional_fails(spark, text):
     with pytest.raises(PySparkException):
         csv_loaders.load_benefits(_lines(spark, {"benefits/a.csv": text})).collect()
+    with pytest.raises(PySparkException):
+        csv_loaders.load_benefits(_lines(spark, {"benefits/a.csv": text})).count()
 
 
 def test_positional_bad_count_number_fails(spark):
