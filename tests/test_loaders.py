@@ -329,6 +329,8 @@ def test_company_ids_sizes_and_keys(spark):
 def test_company_size_text_fails(spark):
     with pytest.raises(PySparkException):
         json_docs.clean_companies(_landing(spark, ['[{"company_id": "1", "company_size": "x"}]'])).collect()
+    with pytest.raises(PySparkException):
+        json_docs.clean_companies(_landing(spark, ['[{"company_id": "1", "company_size": "x"}]'])).count()
 
 
 def test_bad_element_rejects_whole_line(spark):
