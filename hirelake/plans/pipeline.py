@@ -25,7 +25,7 @@ from hirelake.sources.csv_loaders import POSITIONAL, positional_from_records, po
 from hirelake.sources.csv_records import parsed_records
 from hirelake.sources.files import read_export_lines
 from hirelake.sources.tables import (
-    TableSet, create_empty_table, ensure_database, insert_rows, lowercase_columns, replace_table,
+    CatalogTables, TableSet, create_empty_table, ensure_database, insert_rows, lowercase_columns, replace_table,
 )
 
 DEFAULT_DATABASE = "hirelake"
@@ -119,14 +119,18 @@ def rebuild_from_lines(spark: SparkSession, csv_lines: DataFrame, json_lines: Da
     return _row_counts(spark, database, REBUILT_TABLES, "table_name")
 
 
-def dashboard_refresh(spark: SparkSession, tables_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
-    """Recompute the five dashboard results from the tables in ``tables_dir``; store each under its name.
+def dashboard_refresh(spark: SparkSession, tables_dir: str | None, database: str = DEFAULT_DATABASE,
+                      source_database: str | None = None) -> DataFrame:
+    """Recompute the five dashboard results and store each in ``database`` under its name.
 
-    Column names are stored lower-case. Empty inputs give empty, typed tables.
-    Returns (kpi, row_count) read back from the stored tables.
+    Inputs come from the Parquet tables in ``tables_dir`` or, when it is None,
+    from the tables stored in ``source_database`` (by default ``database``,
+    as left by ``rebuild_all_tables``). Column names are stored lower-case.
+    Empty inputs give empty, typed tables. Returns (kpi, row_count) read back
+    from the stored tables.
     """
     ensure_database(spark, database)
-    t = TableSet(spark, tables_dir)
+    t = TableSet(spark, tables_dir) if tables_dir is not None else CatalogTables(spark, source_database or database)
     run_concurrently([lambda n=n, b=b: replace_table(lowercase_columns(b(t)), database, n)
                       for n, b in DASHBOARD.items()])
     return _row_counts(spark, database, list(DASHBOARD), "kpi")

@@ -28,6 +28,17 @@ class TableSet:
         return read_table(self.spark, self.base, name)
 
 
+class CatalogTables:
+    """Lazily reads the tables of one session-catalog database by name."""
+
+    def __init__(self, spark: SparkSession, database: str):
+        self.spark = spark
+        self.database = database
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self.spark.table(f"`{self.database}`.`{name}`")
+
+
 def warehouse_dir(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 

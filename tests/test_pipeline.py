@@ -26,6 +26,15 @@ def test_rebuild_twice_gives_same_tables(spark):
     assert rejected == json_docs.rejected_lines(jl).count()
 
 
+def test_refresh_from_rebuilt_database(spark):
+    base = os.path.join(data_root(), "sf0.001")
+    pipeline.rebuild_all_tables(spark, base, "chain_test")
+    got = {r.kpi: r.row_count for r in pipeline.dashboard_refresh(spark, None, "chain_test").collect()}
+    posted = spark.table("chain_test.job_postings").count()
+    assert sum(r.cnt for r in spark.table("chain_test.kpi_postings_by_work_type").collect()) == posted
+    assert got["kpi_postings_by_work_type"] == spark.table("chain_test.kpi_postings_by_work_type").count()
+
+
 def test_dashboard_refresh_stores_lowercase_results(spark):
     base = os.path.join(data_root(), "sf0.01")
     got = {r.kpi: r.row_count for r in pipeline.dashboard_refresh(spark, base, "refresh_test").collect()}
