@@ -23,10 +23,11 @@ def test_norm_name_strips_spaces_only(spark):
 
 
 def test_epoch_millis_month(spark):
-    values = ["1703272012000", "1703272012000.0", "1688169600000", "1688169599999", "", "abc", " 1", None]
+    values = ["1703272012000", "1703272012000.0", "1688169600000", "1688169599999", "", "abc", " 1", None,
+              "99999999999999999999999"]
     def month(v):
         return datetime.datetime.fromtimestamp(int(float(v)) / 1000, datetime.UTC).strftime("%Y-%m")
-    want = [month(v) for v in values[:4]] + [None] * 4
+    want = [month(v) for v in values[:4]] + [None] * 5
     assert _one(spark, values, epoch_millis_month) == want
 
 
