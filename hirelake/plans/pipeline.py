@@ -35,6 +35,13 @@ LANDING_TABLES = ["companies_json", "company_industries_json", "company_speciali
 REBUILT_TABLES = ["job_postings", "benefits", "employee_counts", "job_skills", *LANDING_TABLES,
                   "companies", "company_industries", "company_specialities", "job_industries", "industries"]
 QUARANTINE_TABLE = "json_rejected_lines"
+
+# The join key of each typed table, for bucketed storage.
+BUCKET_KEYS = {
+    "job_postings": "job_id", "job_industries": "job_id", "job_skills": "job_id", "benefits": "job_id",
+    "companies": "company_id", "employee_counts": "company_id", "company_industries": "company_id",
+    "company_specialities": "company_id",
+}
 AUDIT_TABLE = "load_audit"
 
 DASHBOARD = {
@@ -63,26 +70,38 @@ def _row_counts(spark: SparkSession, database: str, names, label: str) -> DataFr
     return out
 
 
-def rebuild_all_tables(spark: SparkSession, base_path: str, database: str = DEFAULT_DATABASE) -> DataFrame:
+def rebuild_all_tables(spark: SparkSession, base_path: str, database: str = DEFAULT_DATABASE,
+                       buckets: int | None = None) -> DataFrame:
     """Load the export line tables under ``base_path`` (``csv_exports``, ``json_exports``) into ``database``.
 
     Returns (table_name, row_count) for the 13 tables.
     """
     exports = TableSet(spark, base_path)
-    return rebuild_from_lines(spark, exports["csv_exports"], exports["json_exports"], database)
+    return rebuild_from_lines(spark, exports["csv_exports"], exports["json_exports"], database, buckets)
 
 
-def rebuild_from_files(spark: SparkSession, base_path: str, database: str = DEFAULT_DATABASE) -> DataFrame:
+def rebuild_from_files(spark: SparkSession, base_path: str, database: str = DEFAULT_DATABASE,
+                       buckets: int | None = None) -> DataFrame:
     """Load raw export files ``{base_path}/<kind>/*.csv`` and ``*.json`` into ``database``."""
     return rebuild_from_lines(spark, read_export_lines(spark, base_path, "csv"),
-                              read_export_lines(spark, base_path, "json"), database)
+                              read_export_lines(spark, base_path, "json"), database, buckets)
 
 
 def rebuild_from_lines(spark: SparkSession, csv_lines: DataFrame, json_lines: DataFrame,
-                       database: str = DEFAULT_DATABASE) -> DataFrame:
-    """Replace the 13 tables of ``database`` from CSV and JSON export lines ``(file_name, line_no, line)``."""
+                       database: str = DEFAULT_DATABASE, buckets: int | None = None) -> DataFrame:
+    """Replace the 13 tables of ``database`` from CSV and JSON export lines ``(file_name, line_no, line)``.
+
+    With ``buckets``, the typed tables are stored bucketed on their join key
+    (``job_id`` or ``company_id``, ``BUCKET_KEYS``), so the dashboard joins
+    over the stored tables need no shuffle of either side. Choose it so that
+    a bucket of the largest table is a few hundred megabytes.
+    """
     ensure_database(spark, database)
 
+    def store(df: DataFrame, name: str) -> str:
+        key = BUCKET_KEYS.get(name)
+        return replace_table(df, database, name, bucket_by=(key, buckets) if buckets and key else None)
+
     def stored(name: str) -> DataFrame:
         return spark.table(f"`{database}`.`{name}`")
 
@@ -101,8 +120,8 @@ def rebuild_from_lines(spark: SparkSession, csv_lines: DataFrame, json_lines: Da
 
     # Stage 2: typed CSV tables, JSON landing tables, quarantine, seeded dimension, load audit.
     run_concurrently(
-        [lambda: replace_table(postings_from_records(records), database, "job_postings")]
-        + [lambda k=k, sc=sc: replace_table(positional_from_records(records, k, sc), database, k)
+        [lambda: store(postings_from_records(records), "job_postings")]
+        + [lambda k=k, sc=sc: store(positional_from_records(records, k, sc), k)
            for k, sc in POSITIONAL.items()]
         + [lambda k=k: replace_table(good.where(F.col("kind") == k).select("data"), database, f"{k}_json")
            for k in json_docs.CLEANERS]
@@ -113,7 +132,7 @@ def rebuild_from_lines(spark: SparkSession, csv_lines: DataFrame, json_lines: Da
            lambda: replace_table(load_audit_from(records, checked, csv_lines, json_lines), database, AUDIT_TABLE)])
 
     # Stage 3: clean tables from the stored landing tables.
-    run_concurrently([lambda k=k, c=c: replace_table(c(stored(f"{k}_json")), database, k)
+    run_concurrently([lambda k=k, c=c: store(c(stored(f"{k}_json")), k)
                       for k, c in json_docs.CLEANERS.items()])
 
     return _row_counts(spark, database, REBUILT_TABLES, "table_name")

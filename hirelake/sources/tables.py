@@ -57,9 +57,13 @@ def table_location(spark: SparkSession, database: str, name: str) -> str:
     return f"{root}/{name}"
 
 
-def replace_table(df: DataFrame, database: str, name: str, location: str | None = None) -> str:
+def replace_table(df: DataFrame, database: str, name: str, location: str | None = None,
+                  bucket_by: tuple[str, int] | None = None) -> str:
     """Store ``df`` as ``database.name``, replacing any earlier table of that name.
 
+    ``bucket_by=(column, n)`` stores the table in ``n`` buckets of ``column``
+    (one file per bucket): later joins and aggregations on that column between
+    tables bucketed the same way read co-located data instead of shuffling it.
     Returns the qualified name. The write is one Spark job; if it fails (for
     instance on a bad literal in a strict load) no rows are committed.
     """
@@ -67,7 +71,12 @@ def replace_table(df: DataFrame, database: str, name: str, location: str | None
     path = location or table_location(spark, database, name)
     fq = f"`{database}`.`{name}`"
     spark.sql(f"DROP TABLE IF EXISTS {fq}")
-    df.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(fq)
+    if bucket_by is None:
+        writer = df.write
+    else:
+        col, n = bucket_by
+        writer = df.repartition(n, col).write.bucketBy(n, col).sortBy(col)
+    writer.mode("overwrite").format("parquet").option("path", path).saveAsTable(fq)
     return fq
 
 

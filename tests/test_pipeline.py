@@ -69,3 +69,30 @@ def test_rebuild_from_raw_files_matches_line_tables(spark, tmp_path):
         a = sorted(map(repr, spark.table(f"odd_tables.{t}").collect()))
         b = sorted(map(repr, spark.table(f"odd_files.{t}").collect()))
         assert a == b
+
+
+def test_bucketed_tables_join_without_shuffle(spark):
+    from hirelake.plans import kpis
+    from hirelake.sources.tables import CatalogTables
+
+    base = os.path.join(data_root(), "sf0.01")
+    plain = {r.table_name: r.row_count for r in pipeline.rebuild_all_tables(spark, base, "bucket_test").collect()}
+    bucketed = {r.table_name: r.row_count
+                for r in pipeline.rebuild_all_tables(spark, base, "bucket_test", buckets=8).collect()}
+    assert plain == bucketed
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        t = CatalogTables(spark, "bucket_test")
+        df = kpis.postings_by_title_industry(t["job_postings"], t["job_industries"])
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "hashpartitioning(job_id" not in plan
+        lines = spark.read.parquet(f"{base}/csv_exports.parquet")
+        jl = spark.read.parquet(f"{base}/json_exports.parquet")
+        from hirelake.sources import csv_loaders, json_docs
+        want = kpis.postings_by_title_industry(
+            csv_loaders.load_postings(lines), json_docs.clean_job_industries(json_docs.landing_table(jl, "job_industries")))
+        assert sorted(map(repr, df.collect())) == sorted(map(repr, want.collect()))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
