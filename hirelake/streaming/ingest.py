@@ -74,28 +74,47 @@ def start_json_ingest(spark: SparkSession, source_dir: str, table_path: str, qua
 
 
 def start_headcount_latest(spark: SparkSession, source_dir: str, table_path: str, checkpoint: str,
-                           available_now: bool = True, max_files: int = 1) -> StreamingQuery:
+                           available_now: bool = True, max_files: int = 1,
+                           compact_every: int = 20) -> StreamingQuery:
     """Keep each company's latest snapshot as headcount CSV files arrive (upsert by company).
 
-    Each micro-batch merges its rows into the previous version of the table:
-    per company the greatest (time, headcount, followers) wins, so a late,
-    older snapshot never replaces a newer one and repeats change nothing. The
-    merged table is written as version ``batch=<id>``; readers use the newest
-    committed version (``read_latest_version``). The version is a pure
-    function of the previous one and the batch's files, so a replay rewrites
-    it identically.
+    Each micro-batch writes only its own per-company maxima of
+    (time, headcount, followers) as ``batch=<id>``; every ``compact_every``
+    batches the newest base and the deltas after it are merged into
+    ``base=<id>``. ``read_headcount_state`` merges the newest base with the
+    later deltas by the same maximum, so a late, older snapshot never replaces
+    a newer one, repeats change nothing, and a micro-batch costs its own rows,
+    not the whole table. Every output is a pure function of committed inputs,
+    so a replayed batch rewrites the same folders.
     """
 
     def handle(files: DataFrame, batch_id: int) -> None:
         rows = positional_from_records(parsed_records(number_lines(files)), None, schemas.EMPLOYEE_COUNTS)
-        prev = read_latest_version(spark, table_path, before=batch_id)
-        merged = latest_headcount_per_company(rows if prev is None else rows.unionByName(prev))
-        merged.write.mode("overwrite").parquet(_batch_path(table_path, batch_id))
+        latest_headcount_per_company(rows).write.mode("overwrite").parquet(_batch_path(table_path, batch_id))
+        if (batch_id + 1) % compact_every == 0:
+            merged = read_headcount_state(spark, table_path, upto=batch_id)
+            merged.write.mode("overwrite").parquet(_base_path(table_path, batch_id))
 
     return _run(_file_stream(spark, source_dir, max_files), handle, checkpoint, available_now, "headcount_latest")
 
 
-def _committed_versions(spark: SparkSession, table_path: str) -> list[int]:
+def _base_path(table_path: str, batch_id: int) -> str:
+    return f"{table_path.rstrip('/')}/base={batch_id:012d}"
+
+
+def read_headcount_state(spark: SparkSession, table_path: str, upto: int | None = None) -> DataFrame:
+    """Latest snapshot per company: the newest base merged with the deltas written after it."""
+    bases = [v for v in _committed_versions(spark, table_path, "base") if upto is None or v <= upto]
+    since = bases[-1] if bases else -1
+    deltas = [v for v in _committed_versions(spark, table_path)
+              if v > since and (upto is None or v <= upto)]
+    paths = ([_base_path(table_path, since)] if bases else []) + [_batch_path(table_path, v) for v in deltas]
+    if not paths:
+        return spark.createDataFrame([], schemas.EMPLOYEE_COUNTS)
+    return latest_headcount_per_company(spark.read.schema(schemas.EMPLOYEE_COUNTS).parquet(*paths))
+
+
+def _committed_versions(spark: SparkSession, table_path: str, prefix: str = "batch") -> list[int]:
     jvm = spark._jvm
     path = jvm.org.apache.hadoop.fs.Path(table_path)
     fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -104,7 +123,7 @@ def _committed_versions(spark: SparkSession, table_path: str) -> list[int]:
     out = []
     for st in fs.listStatus(path):
         name = st.getPath().getName()
-        if name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+        if name.startswith(f"{prefix}=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
             out.append(int(name.split("=", 1)[1]))
     return sorted(out)
 

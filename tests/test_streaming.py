@@ -56,13 +56,16 @@ def test_headcount_latest_ignores_late_rows(spark):
     header = "company_id,employee_count,follower_count,time_recorded\n"
     deliveries = [("f1.csv", "c1,10,5,100\nc2,7,1,100\n"), ("f2.csv", "c1,12,6,200\n"),
                   ("f3.csv", "c1,99,9,150\nc2,8,2,100\nc2,8,2,100\n")]
+    deliveries.append(("f4.csv", "c3,1,1,50\nc1,13,6,200\n"))
     for name, body in deliveries:
         _write(src, name, header + body)
-        ingest.start_headcount_latest(spark, src, table, ck).awaitTermination()
-    _drop_last_commit(ck)
-    ingest.start_headcount_latest(spark, src, table, ck).awaitTermination()
-    got = sorted(tuple(r) for r in ingest.read_latest_version(spark, table).collect())
-    assert [(c, int(t), e, f) for c, t, e, f in got] == [("c1", 200, 12, 6), ("c2", 100, 8, 2)]
+        ingest.start_headcount_latest(spark, src, table, ck, compact_every=2).awaitTermination()
+        if name == "f3.csv":
+            _drop_last_commit(ck)
+            ingest.start_headcount_latest(spark, src, table, ck, compact_every=2).awaitTermination()
+    got = sorted(tuple(r) for r in ingest.read_headcount_state(spark, table).collect())
+    assert [(c, int(t), e, f) for c, t, e, f in got] == [("c1", 200, 13, 6), ("c2", 100, 8, 2), ("c3", 50, 1, 1)]
+    assert any(n.startswith("base=") for n in os.listdir(table))
 
 
 def test_json_ingest_quarantines_bad_lines(spark):
