@@ -47,7 +47,10 @@ def start_industry_counts(spark: SparkSession, source_dir: str, job_industries:
     """Posting-industry pairs per industry id, kept current as posting files arrive.
 
     Each streamed posting joins the complete, static ``job_industries`` table
-    on ``job_id`` (a stream-static inner join; null never matches).
+    on ``job_id`` (a stream-static inner join; null never matches). Each
+    micro-batch plans that join afresh; pass a table stored bucketed by
+    ``job_id`` (``rebuild_*(..., buckets=n)``) so the static side is read by
+    bucket instead of being shuffled again for every micro-batch.
     """
     inds = job_industries.where(F.col("job_id").isNotNull()).select("job_id", "industry_id")
     posts = _posting_stream(spark, source_dir, max_files).select("job_id").where(F.col("job_id").isNotNull())
