@@ -18,7 +18,8 @@ def kind_of(col="file_name"):
 
 
 def lines_of_kind(lines: DataFrame, kind: str) -> DataFrame:
-    return lines.where(kind_of("file_name") == F.lit(kind)).select("file_name", "line_no", "line")
+    """Lines of files whose kind is ``kind``; the prefix test is pushed down to the Parquet scan."""
+    return lines.where(F.col("file_name").startswith(f"{kind}/")).select("file_name", "line_no", "line")
 
 
 def file_inventory(csv_lines: DataFrame, json_lines: DataFrame) -> DataFrame:
