@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hirelake.operators.pairs import industries_frame
 from hirelake.sources.tables import TableSet, lowercase_columns
 
 DASHBOARD_TABLES = ("job_postings", "job_industries", "companies", "employee_counts", "benefits",
@@ -11,10 +12,15 @@ DASHBOARD_TABLES = ("job_postings", "job_industries", "companies", "employee_cou
 
 
 def register_tables(spark: SparkSession, tables_dir: str, names=DASHBOARD_TABLES) -> None:
-    """Expose the tables in ``tables_dir`` as temporary views under their own names."""
+    """Expose the tables in ``tables_dir`` as temporary views under their own names.
+
+    The seeded industry labels are exposed as ``industries`` too, so a query
+    can show labels with ``JOIN industries USING (industry_id)``.
+    """
     t = TableSet(spark, tables_dir)
     for n in names:
         t[n].createOrReplaceTempView(n)
+    industries_frame(spark).createOrReplaceTempView("industries")
 
 
 def run_sql(spark: SparkSession, sql: str, tables_dir: str | None = None) -> DataFrame:

@@ -46,6 +46,10 @@ def test_sql_lowercases_columns(spark):
     base = os.path.join(data_root(), "sf0.01")
     df = sql.run_sql(spark, sql.WORK_TYPE_QUERY, base)
     assert df.columns == ["work_type", "cnt"]
+    labelled = sql.run_sql(spark, "SELECT industry_name AS Industry_Name, COUNT(*) AS CNT FROM job_postings "
+                                  "JOIN job_industries USING (job_id) JOIN industries USING (industry_id) "
+                                  "GROUP BY industry_name", base)
+    assert labelled.columns == ["industry_name", "cnt"] and labelled.count() == 10
 
 
 def test_rebuild_from_raw_files_matches_line_tables(spark, tmp_path):
