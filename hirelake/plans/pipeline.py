@@ -36,11 +36,12 @@ REBUILT_TABLES = ["job_postings", "benefits", "employee_counts", "job_skills", *
                   "companies", "company_industries", "company_specialities", "job_industries", "industries"]
 QUARANTINE_TABLE = "json_rejected_lines"
 
-# The join key of each typed table, for bucketed storage.
+# The join key of each typed table, for bucketed storage. A bucketed scan has no shuffle, so
+# AQE cannot split a hot bucket: headcount snapshots, where one company keeps adding rows,
+# stay unbucketed and are pre-aggregated per (company, headcount) by the queries instead.
 BUCKET_KEYS = {
     "job_postings": "job_id", "job_industries": "job_id", "job_skills": "job_id", "benefits": "job_id",
-    "companies": "company_id", "employee_counts": "company_id", "company_industries": "company_id",
-    "company_specialities": "company_id",
+    "companies": "company_id", "company_industries": "company_id", "company_specialities": "company_id",
 }
 AUDIT_TABLE = "load_audit"
 
