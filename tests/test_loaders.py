@@ -147,6 +147,12 @@ def test_duplicate_header_fails_without_records(spark):
         csv_loaders.load_postings(_lines(spark, files)).count()
 
 
+def test_unterminated_quote_fails(spark):
+    files = {"job_postings/a.csv": 'job_id,title\n1,"open\n2,x\n3,y'}
+    with pytest.raises(PySparkException, match="unterminated"):
+        csv_loaders.load_postings(_lines(spark, files)).collect()
+
+
 def test_bad_number_fails(spark):
     files = {"job_postings/a.csv": "job_id,max_salary\n1,abc"}
     with pytest.raises(PySparkException):
