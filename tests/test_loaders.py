@@ -363,3 +363,14 @@ def test_raw_files_read_as_numbered_lines(spark, tmp_path):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert got == want
+
+
+def test_postings_load_plan_stays_small(spark):
+    d = os.path.join(data_root(), "sf0.01")
+    df = csv_loaders.load_postings(spark.read.parquet(f"{d}/csv_exports.parquet"))
+    df.write.format("noop").mode("overwrite").save()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    # The marked lines are read back from the checkpoint: no window over the raw lines remains.
+    assert plan.count("Exchange") <= 6
+    assert "Window" not in plan
+    assert "EvalPython" not in plan
