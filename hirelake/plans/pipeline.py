@@ -1,8 +1,9 @@
 """Rebuild every stored table from the export files, and refresh the dashboard tables.
 
 ``rebuild_all_tables`` is one rerunnable run: it ensures the database
-exists, parses the CSV exports once into a staging table of records and the
-JSON exports once into a staging table of checked documents (each written
+exists, marks the CSV export lines with their records once into a staging
+table (each load then parses only its own kind's records from it) and checks
+the JSON export lines once into a staging table of documents (each written
 table cuts the lineage, so a lost executor recomputes from the stage, not
 from the raw lines), then replaces the 13 tables whole, plus the quarantine
 of malformed JSON lines and the per-file load audit. Every step overwrites,
@@ -22,7 +23,7 @@ from hirelake.plans import kpis
 from hirelake.sources import json_docs
 from hirelake.sources.audit import load_audit_from
 from hirelake.sources.csv_loaders import POSITIONAL, positional_from_records, postings_from_records
-from hirelake.sources.csv_records import parsed_records
+from hirelake.sources.csv_records import parsed_from_marks, record_counts_from_marks, record_marks
 from hirelake.sources.files import read_export_lines
 from hirelake.sources.tables import (
     CatalogTables, TableSet, create_empty_table, ensure_database, insert_rows, lowercase_columns, replace_table,
@@ -113,16 +114,18 @@ def rebuild_from_lines(spark: SparkSession, csv_lines: DataFrame, json_lines: Da
 
     # Stage 1: parse each export format once.
     run_concurrently([
-        lambda: replace_table(parsed_records(csv_lines), database, "_stage_csv_records"),
+        lambda: replace_table(record_marks(csv_lines), database, "_stage_csv_lines"),
         lambda: replace_table(json_docs.classify_lines(json_lines), database, "_stage_json_lines"),
     ])
-    records, checked = stored("_stage_csv_records"), stored("_stage_json_lines")
+    marks, checked = stored("_stage_csv_lines"), stored("_stage_json_lines")
     good = checked.where(F.col("ok"))
+    csv_files = csv_lines.select("file_name").distinct()
 
     # Stage 2: typed CSV tables, JSON landing tables, quarantine, seeded dimension, load audit.
     run_concurrently(
-        [lambda: store(postings_from_records(records), "job_postings")]
-        + [lambda k=k, sc=sc: store(positional_from_records(records, k, sc), k)
+        [lambda: store(postings_from_records(parsed_from_marks(marks, "job_postings"), files=csv_files),
+                       "job_postings")]
+        + [lambda k=k, sc=sc: store(positional_from_records(parsed_from_marks(marks, k), k, sc), k)
            for k, sc in POSITIONAL.items()]
         + [lambda k=k: replace_table(good.where(F.col("kind") == k).select("data"), database, f"{k}_json")
            for k in json_docs.CLEANERS]
@@ -130,7 +133,8 @@ def rebuild_from_lines(spark: SparkSession, csv_lines: DataFrame, json_lines: Da
                "file_name", "kind", "line_no", F.col("line").alias("raw_text")), database, QUARANTINE_TABLE),
            lambda: insert_rows(spark, database, "industries", schemas.INDUSTRY_SEED,
                                ["industry_id", "industry_name"]),
-           lambda: replace_table(load_audit_from(records, checked, csv_lines, json_lines), database, AUDIT_TABLE)])
+           lambda: replace_table(load_audit_from(record_counts_from_marks(marks), checked, csv_lines, json_lines),
+                                 database, AUDIT_TABLE)])
 
     # Stage 3: clean tables from the stored landing tables.
     run_concurrently([lambda k=k, c=c: store(c(stored(f"{k}_json")), k)
