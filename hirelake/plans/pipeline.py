@@ -56,7 +56,7 @@ DASHBOARD = {
 }
 
 
-def run_concurrently(tasks, workers: int = 4) -> None:
+def run_concurrently(tasks, workers: int = 8) -> None:
     """Run independent table writes as concurrent Spark jobs; re-raise the first failure."""
     with ThreadPoolExecutor(max_workers=workers) as pool:
         for future in [pool.submit(t) for t in tasks]:
