@@ -140,10 +140,12 @@ def test_stable_sample_repeats_across_partitionings(tables):
 
 
 def test_pages_tile_the_order(tables):
-    p = tables["job_postings"].limit(230)
-    pages = [rows(reports.paginate_postings(p, page, 50)) for page in range(6)]
+    p = tables["job_postings"]
+    n = p.count()
+    pages = [rows(reports.paginate_postings(p, page, 50)) for page in range(n // 50 + 2)]
+    assert pages[-1] == []
     flat = [r for page in pages for r in page]
-    assert [r[0] for r in flat] == list(range(1, p.count() + 1))
+    assert [r[0] for r in flat] == list(range(1, n + 1))
     whole = sorted((r[1:] for r in flat), key=lambda t: tuple((x is None, x or "") for x in t))
     assert [r[1:] for r in flat] == whole
 
