@@ -11,7 +11,7 @@ Sub-packages:
 * ``functions`` - column expressions (name normalisation, loose numbers, ...).
 * ``sources``   - table I/O and the export-file loaders (CSV and JSON).
 * ``operators`` - reusable DataFrame operators (pairs, top-k, paging, ...).
-* ``plans``     - the analytics, the rebuild pipeline and the named jobs.
+* ``plans``     - the analytics, the table rebuild and the named jobs.
 * ``streaming`` - Structured Streaming ingest and running counts.
 """
 

@@ -47,12 +47,12 @@ def main(argv=None, spark: SparkSession | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = spark or SparkSession.builder.appName(f"hirelake-{args.command}").getOrCreate()
     if args.command == "rebuild":
-        from hirelake.plans import pipeline
-        build = pipeline.rebuild_from_files if args.from_files else pipeline.rebuild_all_tables
+        from hirelake.plans import rebuild
+        build = rebuild.rebuild_from_files if args.from_files else rebuild.rebuild_all_tables
         build(spark, args.base, args.database, args.buckets).show(truncate=False)
     elif args.command == "refresh":
-        from hirelake.plans import pipeline
-        pipeline.dashboard_refresh(spark, args.tables, args.database).show(truncate=False)
+        from hirelake.plans import rebuild
+        rebuild.dashboard_refresh(spark, args.tables, args.database).show(truncate=False)
     elif args.command == "job":
         from hirelake.plans import jobs
         job = getattr(jobs, args.name, None)

@@ -1 +1 @@
-"""Analytics, data-quality reports, the rebuild pipeline and the named jobs."""
+"""Analytics, data-quality reports, the table rebuild and the named jobs."""

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirelake.plans import kpis, pipeline, profiles, quality, reports, sql
+from hirelake.plans import kpis, profiles, quality, rebuild, reports, sql
 from hirelake.sources import audit, csv_loaders, exports, json_docs
 from hirelake.sources.tables import TableSet
 
@@ -314,11 +314,11 @@ def clean_job_industries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Pipelines that store tables in the session catalog (database ``hirelake``).
 def rebuild_all_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pipeline.rebuild_all_tables(spark, tables_dir, pipeline.DEFAULT_DATABASE)
+    return rebuild.rebuild_all_tables(spark, tables_dir, rebuild.DEFAULT_DATABASE)
 
 
 def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pipeline.dashboard_refresh(spark, tables_dir, pipeline.DEFAULT_DATABASE)
+    return rebuild.dashboard_refresh(spark, tables_dir, rebuild.DEFAULT_DATABASE)
 
 
 def sql_query_lowercase(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ Each job is a file-source stream whose progress (which files were taken in
 which micro-batch) lives in its checkpoint folder, so a stop and restart
 resumes without loss or repeats. New files are read as splittable text;
 inside ``foreachBatch`` their lines are numbered (``sources.files``) and go
-through the same distributed loaders as the batch pipeline, so a large
+through the same distributed loaders as the batch rebuild, so a large
 delivered file is spread over many tasks.
 
 Output is written to ``{table}/batch=<id>``, replacing that folder: if a

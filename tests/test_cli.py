@@ -1,4 +1,4 @@
-"""The command line runs jobs and pipelines on the current session."""
+"""The command line runs jobs, the rebuild and the refresh on the current session."""
 
 import os
 

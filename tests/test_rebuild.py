@@ -1,18 +1,18 @@
-"""The rebuild pipeline and dashboard refresh store the same tables on every run."""
+"""The rebuild and the dashboard refresh store the same tables on every run."""
 
 import os
 
-from hirelake.plans import pipeline, sql
+from hirelake.plans import rebuild, sql
 from hirelake.sources import csv_loaders, json_docs
 from tests.conftest import data_root
 
 
 def test_rebuild_twice_gives_same_tables(spark):
     base = os.path.join(data_root(), "sf0.01")
-    first = {r.table_name: r.row_count for r in pipeline.rebuild_all_tables(spark, base, "rebuild_test").collect()}
+    first = {r.table_name: r.row_count for r in rebuild.rebuild_all_tables(spark, base, "rebuild_test").collect()}
     snapshot = {t: sorted(map(repr, spark.table(f"rebuild_test.{t}").collect()))
                 for t in ["job_postings", "companies", "job_industries", "industries"]}
-    second = {r.table_name: r.row_count for r in pipeline.rebuild_all_tables(spark, base, "rebuild_test").collect()}
+    second = {r.table_name: r.row_count for r in rebuild.rebuild_all_tables(spark, base, "rebuild_test").collect()}
     assert first == second and len(first) == 13
     for t, rows in snapshot.items():
         assert sorted(map(repr, spark.table(f"rebuild_test.{t}").collect())) == rows
@@ -28,8 +28,8 @@ def test_rebuild_twice_gives_same_tables(spark):
 
 def test_refresh_from_rebuilt_database(spark):
     base = os.path.join(data_root(), "sf0.001")
-    pipeline.rebuild_all_tables(spark, base, "chain_test")
-    got = {r.kpi: r.row_count for r in pipeline.dashboard_refresh(spark, None, "chain_test").collect()}
+    rebuild.rebuild_all_tables(spark, base, "chain_test")
+    got = {r.kpi: r.row_count for r in rebuild.dashboard_refresh(spark, None, "chain_test").collect()}
     posted = spark.table("chain_test.job_postings").count()
     assert sum(r.cnt for r in spark.table("chain_test.kpi_postings_by_work_type").collect()) == posted
     assert got["kpi_postings_by_work_type"] == spark.table("chain_test.kpi_postings_by_work_type").count()
@@ -37,8 +37,8 @@ def test_refresh_from_rebuilt_database(spark):
 
 def test_dashboard_refresh_stores_lowercase_results(spark):
     base = os.path.join(data_root(), "sf0.01")
-    got = {r.kpi: r.row_count for r in pipeline.dashboard_refresh(spark, base, "refresh_test").collect()}
-    assert set(got) == set(pipeline.DASHBOARD) and got["kpi_top_titles"] == 10
+    got = {r.kpi: r.row_count for r in rebuild.dashboard_refresh(spark, base, "refresh_test").collect()}
+    assert set(got) == set(rebuild.DASHBOARD) and got["kpi_top_titles"] == 10
     assert spark.table("refresh_test.kpi_postings_by_work_type").columns == ["work_type", "cnt"]
 
 
@@ -66,8 +66,8 @@ def test_rebuild_from_raw_files_matches_line_tables(spark, tmp_path):
             path = tmp_path / name
             path.parent.mkdir(parents=True, exist_ok=True)
             path.write_text("".join(parts), encoding="utf-8")
-    from_tables = {r.table_name: r.row_count for r in pipeline.rebuild_all_tables(spark, base, "odd_tables").collect()}
-    from_files = {r.table_name: r.row_count for r in pipeline.rebuild_from_files(spark, str(tmp_path), "odd_files").collect()}
+    from_tables = {r.table_name: r.row_count for r in rebuild.rebuild_all_tables(spark, base, "odd_tables").collect()}
+    from_files = {r.table_name: r.row_count for r in rebuild.rebuild_from_files(spark, str(tmp_path), "odd_files").collect()}
     assert from_tables == from_files
     for t in ("job_postings", "companies", "json_rejected_lines"):
         a = sorted(map(repr, spark.table(f"odd_tables.{t}").collect()))
@@ -80,9 +80,9 @@ def test_bucketed_tables_join_without_shuffle(spark):
     from hirelake.sources.tables import CatalogTables
 
     base = os.path.join(data_root(), "sf0.01")
-    plain = {r.table_name: r.row_count for r in pipeline.rebuild_all_tables(spark, base, "bucket_test").collect()}
+    plain = {r.table_name: r.row_count for r in rebuild.rebuild_all_tables(spark, base, "bucket_test").collect()}
     bucketed = {r.table_name: r.row_count
-                for r in pipeline.rebuild_all_tables(spark, base, "bucket_test", buckets=8).collect()}
+                for r in rebuild.rebuild_all_tables(spark, base, "bucket_test", buckets=8).collect()}
     assert plain == bucketed
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
