@@ -198,6 +198,10 @@ def annualised_salary_by_title_industry(spark: SparkSession, tables_dir: str) ->
     return reports.annualised_salary_by_title_industry(t["job_postings"], t["job_industries"])
 
 
+def yearly_salary_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.yearly_salary_histogram(_t(spark, tables_dir)["job_postings"])
+
+
 def postings_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.postings_by_state(_t(spark, tables_dir)["job_postings"])
 

@@ -244,6 +244,22 @@ def annualised_salary_by_title_industry(postings: DataFrame, job_industries: Dat
             .agg(_cnt().alias("cnt"), F.avg("_yearly").alias("avg_yearly_salary")))
 
 
+def yearly_salary_histogram(postings: DataFrame, width: float = 10_000.0, lo: float = 0.0,
+                            hi: float = 300_000.0) -> DataFrame:
+    """Yearly-equivalent salaries in ``[lo, hi]`` counted in bins of ``width``, per currency.
+
+    Unlike the dashboard histogram, hourly, weekly and monthly pay are converted
+    to a year first and currencies (case and surrounding spaces ignored) are not
+    mixed; postings with an unknown pay period are left out.
+    """
+    yearly = yearly_salary()
+    kept = postings.where(yearly.between(lo, hi))
+    return (kept.groupBy(F.upper(F.trim(F.col("currency"))).alias("currency"),
+                         (F.floor(yearly / F.lit(width)) * F.lit(width)).cast("double").alias("bin_start"))
+            .agg(_cnt().alias("cnt"))
+            .orderBy(F.col("currency").asc_nulls_last(), "bin_start"))
+
+
 def postings_by_state(postings: DataFrame) -> DataFrame:
     """Postings per US state code taken from ``City, ST`` locations; other locations form the null group."""
     state = F.regexp_extract(F.col("location"), r",\s*([A-Z]{2})\s*$", 1)
@@ -262,6 +278,16 @@ WHERE jp.max_salary IS NOT NULL AND jp.pay_period IN ('YEARLY', 'MONTHLY', 'BIWE
 GROUP BY 1, 2, 3
 """
 
+YEARLY_SALARY_HISTOGRAM_SQL = """
+WITH y AS (
+  SELECT upper(trim(currency)) AS currency,
+         max_salary * CASE pay_period WHEN 'YEARLY' THEN 1 WHEN 'MONTHLY' THEN 12 WHEN 'BIWEEKLY' THEN 26
+                                      WHEN 'WEEKLY' THEN 52 WHEN 'HOURLY' THEN 2080 END AS yearly
+  FROM job_postings)
+SELECT currency, CAST(floor(yearly / 10000.0) * 10000.0 AS DOUBLE) AS bin_start, COUNT(*) AS cnt
+FROM y WHERE yearly BETWEEN 0 AND 300000 GROUP BY 1, 2 ORDER BY currency ASC NULLS LAST, bin_start
+"""
+
 POSTINGS_BY_STATE_SQL = r"""
 SELECT NULLIF(regexp_extract(location, ',\s*([A-Z]{2})\s*$', 1), '') AS state, COUNT(*) AS cnt,
        COUNT(max_salary) AS salaried

@@ -47,6 +47,7 @@ CASES = {
     "annualised_salary_by_title_industry": (jobs.annualised_salary_by_title_industry,
                                             reports.ANNUALISED_SALARY_SQL, False),
     "postings_by_state": (jobs.postings_by_state, reports.POSTINGS_BY_STATE_SQL, True),
+    "yearly_salary_histogram": (jobs.yearly_salary_histogram, reports.YEARLY_SALARY_HISTOGRAM_SQL, True),
     "sample_postings_stable": (jobs.sample_postings_stable, reports.SAMPLE_POSTINGS_STABLE_SQL, False),
     "paginate_postings": (jobs.paginate_postings, reports.PAGINATE_POSTINGS_SQL, False),
     "postings_without_industry": (jobs.postings_without_industry, quality.POSTINGS_WITHOUT_INDUSTRY_SQL, False),
