@@ -25,6 +25,8 @@ def _parser() -> argparse.ArgumentParser:
     r.add_argument("database")
     r.add_argument("--from-files", action="store_true", help="BASE holds <kind>/*.csv|json files")
     r.add_argument("--buckets", type=int, default=None)
+    r.add_argument("--json-layout", choices=["lines", "file"], default="lines",
+                   help="with --from-files: one JSON document per line or per file")
     f = sub.add_parser("refresh", help="recompute and store the dashboard tables")
     f.add_argument("database")
     f.add_argument("--tables", default=None, help="folder of {name}.parquet tables (default: DATABASE)")
@@ -48,8 +50,11 @@ def main(argv=None, spark: SparkSession | None = None) -> int:
     spark = spark or SparkSession.builder.appName(f"hirelake-{args.command}").getOrCreate()
     if args.command == "rebuild":
         from hirelake.plans import rebuild
-        build = rebuild.rebuild_from_files if args.from_files else rebuild.rebuild_all_tables
-        build(spark, args.base, args.database, args.buckets).show(truncate=False)
+        if args.from_files:
+            done = rebuild.rebuild_from_files(spark, args.base, args.database, args.buckets, args.json_layout)
+        else:
+            done = rebuild.rebuild_all_tables(spark, args.base, args.database, args.buckets)
+        done.show(truncate=False)
     elif args.command == "refresh":
         from hirelake.plans import rebuild
         rebuild.dashboard_refresh(spark, args.tables, args.database).show(truncate=False)

@@ -24,7 +24,7 @@ from hirelake.sources import json_docs
 from hirelake.sources.audit import load_audit_from
 from hirelake.sources.csv_loaders import POSITIONAL, positional_from_records, postings_from_records
 from hirelake.sources.csv_records import parsed_from_marks, record_counts_from_marks, record_marks
-from hirelake.sources.files import read_export_lines
+from hirelake.sources.files import read_export_documents, read_export_lines
 from hirelake.sources.tables import (
     CatalogTables, TableSet, create_empty_table, ensure_database, insert_rows, lowercase_columns, replace_table,
 )
@@ -83,10 +83,19 @@ def rebuild_all_tables(spark: SparkSession, base_path: str, database: str = DEFA
 
 
 def rebuild_from_files(spark: SparkSession, base_path: str, database: str = DEFAULT_DATABASE,
-                       buckets: int | None = None) -> DataFrame:
-    """Load raw export files ``{base_path}/<kind>/*.csv`` and ``*.json`` into ``database``."""
-    return rebuild_from_lines(spark, read_export_lines(spark, base_path, "csv"),
-                              read_export_lines(spark, base_path, "json"), database, buckets)
+                       buckets: int | None = None, json_layout: str = "lines") -> DataFrame:
+    """Load raw export files ``{base_path}/<kind>/*.csv`` and ``*.json`` into ``database``.
+
+    ``json_layout`` is ``"lines"`` (one document per line) or ``"file"`` (one
+    document per file, e.g. a pretty-printed array).
+    """
+    if json_layout == "lines":
+        json_lines = read_export_lines(spark, base_path, "json")
+    elif json_layout == "file":
+        json_lines = read_export_documents(spark, base_path, "json")
+    else:
+        raise ValueError(f"json_layout must be 'lines' or 'file', not {json_layout!r}")
+    return rebuild_from_lines(spark, read_export_lines(spark, base_path, "csv"), json_lines, database, buckets)
 
 
 def rebuild_from_lines(spark: SparkSession, csv_lines: DataFrame, json_lines: DataFrame,

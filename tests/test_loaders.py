@@ -374,3 +374,18 @@ def test_postings_load_plan_stays_small(spark):
     assert plan.count("Exchange") <= 6
     assert "Window" not in plan
     assert "EvalPython" not in plan
+
+
+def test_pretty_printed_json_files(spark, tmp_path):
+    from hirelake.sources.files import read_export_documents
+
+    folder = tmp_path / "job_industries"
+    folder.mkdir()
+    # Made-up documents: a pretty-printed array, and a file cut short.
+    (folder / "a.json").write_text('[\n  {"job_id": "1", "industry_id": "IND001"},\n  {"job_id": 2}\n]\n')
+    (folder / "b.json").write_text('[{"job_id": "3",\n')
+    docs = read_export_documents(spark, str(tmp_path))
+    rows = sorted(map(repr, (tuple(r) for r in json_docs.clean_job_industries(
+        json_docs.landing_table(docs, "job_industries")).collect())))
+    assert rows == sorted(map(repr, [("1", "IND001"), ("2", None)]))
+    assert [(r.file_name, r.line_no) for r in json_docs.rejected_lines(docs).collect()] == [("job_industries/b.json", 1)]
