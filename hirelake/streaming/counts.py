@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hirelake import schemas
-from hirelake.streaming.ingest import _batch_path
+from hirelake.streaming.ingest import _batch_path, write_once
 
 
 def _posting_stream(spark: SparkSession, source_dir: str, max_files: int) -> DataFrame:
@@ -24,7 +24,7 @@ def _posting_stream(spark: SparkSession, source_dir: str, max_files: int) -> Dat
 def _run_complete(counts: DataFrame, result_path: str, checkpoint: str, available_now: bool,
                   name: str) -> StreamingQuery:
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_path(result_path, batch_id))
+        write_once(batch, _batch_path(result_path, batch_id), stateful=True)
 
     writer = (counts.writeStream.queryName(name).outputMode("complete")
               .option("checkpointLocation", checkpoint).foreachBatch(handle))

@@ -7,10 +7,10 @@ inside ``foreachBatch`` their lines are numbered (``sources.files``) and go
 through the same distributed loaders as the batch rebuild, so a large
 delivered file is spread over many tasks.
 
-Output is written to ``{table}/batch=<id>``, replacing that folder: if a
-micro-batch is replayed after a failure (its output written, its commit not
-yet recorded), the replay rewrites the same folder, so every file counts
-exactly once. Readers take the table folder as a whole.
+Output is written to ``{table}/batch=<id>``: if a micro-batch is replayed
+after a failure (its output written, its commit not yet recorded), the replay
+finds that folder committed and leaves it, so every file counts exactly once.
+Readers take the committed folders as a whole.
 """
 
 from __future__ import annotations
@@ -35,6 +35,27 @@ def _batch_path(table_path: str, batch_id: int) -> str:
     return f"{table_path.rstrip('/')}/batch={batch_id:012d}"
 
 
+def _committed(spark: SparkSession, path: str) -> bool:
+    jvm = spark._jvm
+    success = jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return success.getFileSystem(spark._jsc.hadoopConfiguration()).exists(success)
+
+
+def write_once(df: DataFrame, path: str, stateful: bool = False) -> None:
+    """Write a micro-batch output folder unless an earlier attempt of the same batch committed it.
+
+    A replayed batch reads the same files and so would write the same rows:
+    a committed folder is kept as it is. Otherwise the folder can only hold
+    this batch's own uncommitted leftovers, which the write replaces. A
+    stateful batch is still run (into the no-op sink) when its folder is kept,
+    because its state is committed only when the batch executes.
+    """
+    if not _committed(df.sparkSession, path):
+        df.write.mode("overwrite").parquet(path)
+    elif stateful:
+        df.write.format("noop").mode("overwrite").save()
+
+
 def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool, name: str) -> StreamingQuery:
     writer = stream.writeStream.queryName(name).option("checkpointLocation", checkpoint).foreachBatch(handler)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -47,7 +68,7 @@ def start_postings_ingest(spark: SparkSession, source_dir: str, table_path: str,
 
     def handle(files: DataFrame, batch_id: int) -> None:
         rows = postings_from_records(parsed_records(number_lines(files)), kind=None)
-        rows.write.mode("overwrite").parquet(_batch_path(table_path, batch_id))
+        write_once(rows, _batch_path(table_path, batch_id))
 
     return _run(_file_stream(spark, source_dir, max_files), handle, checkpoint, available_now, "postings_ingest")
 
@@ -62,11 +83,10 @@ def start_json_ingest(spark: SparkSession, source_dir: str, table_path: str, qua
         lines = number_lines(files).withColumn("file_name", F.concat(F.lit(f"{kind}/"), F.col("file_name")))
         checked = json_docs.classify_lines(lines).persist()
         try:
-            cleaner(checked.where(F.col("ok")).select("data")).write.mode("overwrite").parquet(
-                _batch_path(table_path, batch_id))
-            (checked.where(~F.col("ok"))
-             .select("file_name", "kind", "line_no", F.col("line").alias("raw_text"))
-             .write.mode("overwrite").parquet(_batch_path(quarantine_path, batch_id)))
+            write_once(cleaner(checked.where(F.col("ok")).select("data")), _batch_path(table_path, batch_id))
+            write_once(checked.where(~F.col("ok")).select(
+                "file_name", "kind", "line_no", F.col("line").alias("raw_text")),
+                _batch_path(quarantine_path, batch_id))
         finally:
             checked.unpersist()
 
@@ -90,10 +110,9 @@ def start_headcount_latest(spark: SparkSession, source_dir: str, table_path: str
 
     def handle(files: DataFrame, batch_id: int) -> None:
         rows = positional_from_records(parsed_records(number_lines(files)), None, schemas.EMPLOYEE_COUNTS)
-        latest_headcount_per_company(rows).write.mode("overwrite").parquet(_batch_path(table_path, batch_id))
+        write_once(latest_headcount_per_company(rows), _batch_path(table_path, batch_id))
         if (batch_id + 1) % compact_every == 0:
-            merged = read_headcount_state(spark, table_path, upto=batch_id)
-            merged.write.mode("overwrite").parquet(_base_path(table_path, batch_id))
+            write_once(read_headcount_state(spark, table_path, upto=batch_id), _base_path(table_path, batch_id))
 
     return _run(_file_stream(spark, source_dir, max_files), handle, checkpoint, available_now, "headcount_latest")
 
