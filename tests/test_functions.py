@@ -48,3 +48,15 @@ def test_strict_integral_and_boolean(spark):
         _one(spark, ["yes"], strict_boolean)
     with pytest.raises(PySparkException):
         _one(spark, ["x1"], strict_integral)
+
+
+def test_epoch_month_ignores_session_time_zone(spark):
+    values = ["1688169599999", "1688169600000", "1704067199999"]
+    got = []
+    for tz in ("UTC", "America/Los_Angeles", "Asia/Tokyo"):
+        spark.conf.set("spark.sql.session.timeZone", tz)
+        try:
+            got.append(_one(spark, values, epoch_millis_month))
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got[0] == got[1] == got[2] == ["2023-06", "2023-07", "2023-12"]
