@@ -24,6 +24,12 @@ def test_rebuild_twice_gives_same_tables(spark):
     assert spark.table("rebuild_test.companies_json").columns == ["data"]
     rejected = spark.table("rebuild_test.json_rejected_lines").count()
     assert rejected == json_docs.rejected_lines(jl).count()
+    audit = spark.table("rebuild_test.load_audit").collect()
+    assert all(r.loaded + r.rejected == r.records for r in audit)
+    assert sum(r.rejected for r in audit) == rejected
+    for kind in ("companies", "company_industries", "company_specialities", "job_industries"):
+        assert sum(r.loaded for r in audit if r.kind == kind) == first[f"{kind}_json"]
+    assert sum(r.records for r in audit if r.kind == "job_postings") == first["job_postings"]
 
 
 def test_refresh_from_rebuilt_database(spark):
