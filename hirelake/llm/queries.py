@@ -7,7 +7,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from hirelake.llm import decontaminate, line_quality, near_duplicates, packing, secret_scan
+from hirelake.llm import (decontaminate, license_scan, line_quality, near_duplicates, packing, phrase_dedup, secret_scan,
+                          suffix_dedup, url_filter)
 from hirelake.sources.tables import read_table
 
 
@@ -45,3 +46,32 @@ def secrets_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_with_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold a passage of a benchmark item, with the item and the passage's place."""
     return decontaminate.benchmark_passages(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def licenses_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of documents that are licence notices, with the licence and how well they match."""
+    return license_scan.find_licenses(read_table(spark, tables_dir, "documents"))
+
+
+def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page's URL with its host, path, rule and verdict.
+
+    A page counts as labelled through the document that its path names by number: good if that
+    document has quality and isn't toxic.
+    """
+    labels = read_table(spark, tables_dir, "labels").where("quality is not null").groupBy(F.col("doc_id").alias("document")).agg(
+        F.min((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).alias("good"))
+    document = F.expr("try_cast(nullif(regexp_extract(url, '://[^/?#]*/[^/?#]*/([0-9]+)', 1), '') as bigint)")
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url", document.alias("document"))
+    return url_filter.judge_urls(pages.join(labels, "document", "left"))
+
+
+def passages_found_twice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of 50 words or more that occur elsewhere too, with their place in each document."""
+    return suffix_dedup.repeated_passages(read_table(spark, tables_dir, "documents"))
+
+
+def documents_without_repeated_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its words, how many repeat a phrase of 20 words seen before, and a digest of the rest."""
+    found = phrase_dedup.remove_repeated_phrases(read_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
