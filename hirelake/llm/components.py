@@ -24,18 +24,16 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def components(edges: DataFrame) -> DataFrame:
     """For edges (a, b): every node with the smallest node of its component, as (node, root).
 
-    The two star steps repeat until nothing changes, about log(n) times on long chains and two or
-    three times on groups. Each aggregation combines before its shuffle, and the joins are plain
+    The two star steps repeat until only stars are left, about log(n) times on long chains and once or
+    twice on groups. Each aggregation combines before its shuffle, and the joins are plain
     equi-joins whose hot keys adaptive execution splits. Nodes without an edge are left out.
     """
     a, b = edges.columns
     now = edges.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct()
-    before = None
     while True:
         now = saved(_small_star(_large_star(now)))
-        state = tuple(now.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
-        if state == before:
-            break
-        before = state
+        ends = now.select(F.col("u").alias("node"), F.lit(1).alias("links"), F.lit(0).alias("held")).unionAll(now.select("v", F.lit(0), F.lit(1)))
+        if ends.groupBy("node").agg(F.sum("links").alias("links"), F.max("held").alias("held")).where("links + held > 1").isEmpty():
+            break  # every node is either a root or linked to one root alone
     roots = now.select("v").distinct().select(F.col("v").alias("node"), F.col("v").alias("root"))
     return now.select(F.col("u").alias("node"), F.col("v").alias("root")).unionAll(roots)

@@ -77,22 +77,22 @@ def document_frequencies(texts: DataFrame, size: int) -> tuple[int, np.ndarray]:
     Tasks add up their own counts first, so each sends at most one table (4 MB).
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, n = np.zeros(_SLOTS, np.int64), 0
+        table, n = np.zeros(_SLOTS, np.uint32), 0
         for batch in batches:
             for piece in W.pieces(batch, 0):
                 words = W.split(piece.column(0))
-                table += np.bincount((shingles(words, size)[1] % np.uint64(_SLOTS)).astype(np.int64), minlength=_SLOTS)
+                table += np.bincount((shingles(words, size)[1] % np.uint64(_SLOTS)).astype(np.int64), minlength=_SLOTS).astype(np.uint32)
                 n += len(piece)
         blocks = table.reshape(-1, _BLOCK)
         used = np.flatnonzero(blocks.any(axis=1))
         yield pa.RecordBatch.from_arrays([pa.array([-1, *used.tolist()], pa.int32()),
-                                          pa.array([np.array([n]).tobytes(), *(blocks[i].tobytes() for i in used)], pa.binary())], ["block", "counts"])
+                                          pa.array([np.array([n], np.uint32).tobytes(), *(blocks[i].tobytes() for i in used)], pa.binary())], ["block", "counts"])
 
     def add(key: tuple, tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = 0
         for batch in tables:
             for counts in batch.column("counts"):
-                total = total + np.frombuffer(counts.as_buffer(), np.int64)
+                total = total + np.frombuffer(counts.as_buffer(), np.uint32).astype(np.int64)
         yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), pa.array([total.tobytes()], pa.binary())], ["block", "counts"])
 
     kind = "block int, counts binary"
@@ -210,7 +210,7 @@ def duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     Exact copies are compared once. In every band the texts are compared with its centre, the text
     that shares most bands with others; among copies of one original that is the original or the
-    copy nearest to it. The texts that did not join the centre's class are compared with a centre
+    copy nearest to it. The texts that are not similar to the centre are compared with a centre
     of their own, and so on until no comparison links anything. So a band costs comparisons in
     proportion to its size. A link is found unless neither of its texts is a centre and they never
     meet through one.
@@ -225,19 +225,17 @@ def duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     left = bands.join(bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "band")
     left = saved(left.join(left.groupBy("node").agg(F.sum("n").alias("shared")), "node").select("band", "node", "shared"))
     some = saved(texts.join(left.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.first("text").alias("text")))
-    tried = links = groups = spark.createDataFrame([], "a binary, b binary")
+    links = spark.createDataFrame([], "a binary, b binary")
     while True:
         centres = left.groupBy("band").agg(F.max(F.struct("shared", "node")).alias("c"), F.count("*").alias("n")).where("n > 1")
-        left = left.join(centres.select("band", F.col("c.node").alias("centre")), "band").where("node <> centre")
-        pairs = saved(left.select(F.col("node").alias("a"), F.col("centre").alias("b")).distinct().join(tried, ["a", "b"], "left_anti"))
-        found = saved(_compared(pairs, some, slots, options))
-        groups = components(links.unionAll(found)) if not found.isEmpty() else groups
+        left = left.join(centres.select("band", F.col("c.node").alias("b")), "band").where("node <> b").withColumnRenamed("node", "a")
+        left = saved(left)
+        found = saved(_compared(left.select("a", "b").distinct(), some, slots, options))
         if found.isEmpty():
             break
-        tried, links = tried.unionAll(pairs), links.unionAll(found)
-        left = left.join(groups, "node", "left").join(groups.select(F.col("node").alias("centre"), F.col("root").alias("centre_root")), "centre", "left")
-        left = saved(left.where("not (root <=> centre_root) or root is null").select("band", "node", "shared"))
-    groups = groups.toDF("node", "root")
+        links = links.unionAll(found)
+        left = left.join(found, ["a", "b"], "left_anti").select("band", F.col("a").alias("node"), "shared")
+    groups = components(links)
     members = keyed.select("id", "node").join(groups, "node", "left").select("id", "node", F.coalesce("root", "node").alias("class_key"))
     members = saved(members)
     heads = members.groupBy("class_key").agg(F.min("id").alias("class_id"), F.count("*").alias("n_copies"))
