@@ -42,6 +42,7 @@ def _parser() -> argparse.ArgumentParser:
     i.add_argument("checkpoint")
     i.add_argument("--quarantine", default=None)
     i.add_argument("--continuous", action="store_true", help="keep running (default: take what is there, stop)")
+    i.add_argument("--max-files", type=int, help="files per micro-batch (default: all that wait)")
     return p
 
 
@@ -73,13 +74,13 @@ def main(argv=None, spark: SparkSession | None = None) -> int:
         from hirelake.streaming import ingest
         now = not args.continuous
         if args.kind == "postings":
-            q = ingest.start_postings_ingest(spark, args.source, args.table, args.checkpoint, now)
+            q = ingest.start_postings_ingest(spark, args.source, args.table, args.checkpoint, now, args.max_files)
         elif args.kind == "headcount":
-            q = ingest.start_headcount_latest(spark, args.source, args.table, args.checkpoint, now)
+            q = ingest.start_headcount_latest(spark, args.source, args.table, args.checkpoint, now, args.max_files)
         else:
             quarantine = args.quarantine or f"{args.table.rstrip('/')}_quarantine"
             q = ingest.start_json_ingest(spark, args.source, args.table, quarantine, args.checkpoint,
-                                         "job_industries", now)
+                                         "job_industries", now, args.max_files)
         q.awaitTermination()
     return 0
 

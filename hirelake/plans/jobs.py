@@ -7,11 +7,11 @@ DataFrames and can be reused on any source.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from hirelake.plans import kpis, profiles, quality, rebuild, reports, sql
 from hirelake.sources import audit, csv_loaders, exports, json_docs
-from hirelake.sources.tables import TableSet
+from hirelake.sources.tables import TableSet, stored_as
 
 
 def _t(spark: SparkSession, tables_dir: str) -> TableSet:
@@ -255,20 +255,25 @@ def _exports(spark: SparkSession, tables_dir: str):
     return t["csv_exports"], t["json_exports"]
 
 
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """The result stored as a table of the default database, replacing the earlier one if the load succeeds."""
+    return stored_as(df, rebuild.DEFAULT_DATABASE, name)
+
+
 def load_postings_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return csv_loaders.load_postings(_exports(spark, tables_dir)[0])
+    return _stored(csv_loaders.load_postings(_exports(spark, tables_dir)[0]), "job_postings")
 
 
 def load_benefits_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return csv_loaders.load_benefits(_exports(spark, tables_dir)[0])
+    return _stored(csv_loaders.load_benefits(_exports(spark, tables_dir)[0]), "benefits")
 
 
 def load_employee_counts_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return csv_loaders.load_employee_counts(_exports(spark, tables_dir)[0])
+    return _stored(csv_loaders.load_employee_counts(_exports(spark, tables_dir)[0]), "employee_counts")
 
 
 def load_job_skills_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return csv_loaders.load_job_skills(_exports(spark, tables_dir)[0])
+    return _stored(csv_loaders.load_job_skills(_exports(spark, tables_dir)[0]), "job_skills")
 
 
 def posting_header_binding(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -288,16 +293,22 @@ def load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def land_json_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return json_docs.land_json_exports(_exports(spark, tables_dir)[1])
+    """Store every well-formed document as a variant, the other lines, and both counts per file."""
+    lines = _exports(spark, tables_dir)[1]
+    landed = _stored(json_docs.land_documents(lines), "json_documents")
+    rejected = _stored(json_docs.rejected_lines(lines), rebuild.QUARANTINE_TABLE)
+    both = landed.select("file_name", F.lit(1).alias("loaded"), F.lit(0).alias("rejected")).unionAll(rejected.select("file_name", F.lit(0), F.lit(1)))
+    _stored(both.groupBy("file_name").agg(F.sum("loaded").alias("loaded"), F.sum("rejected").alias("rejected")), "json_file_counts")
+    return landed.drop("data")
 
 
 def json_rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return json_docs.rejected_lines(_exports(spark, tables_dir)[1])
+    return _stored(json_docs.rejected_lines(_exports(spark, tables_dir)[1]), rebuild.QUARANTINE_TABLE)
 
 
 def _clean(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
     landing = json_docs.landing_table(_exports(spark, tables_dir)[1], kind)
-    return json_docs.CLEANERS[kind](landing)
+    return _stored(json_docs.CLEANERS[kind](landing), kind)
 
 
 def clean_companies(spark: SparkSession, tables_dir: str) -> DataFrame:

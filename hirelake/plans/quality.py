@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, functions as F
 from hirelake import schemas
 from hirelake.functions.text import norm_name
 from hirelake.operators.pairs import industries_frame
-from hirelake.operators.sizing import broadcast_if_small
 
 
 def postings_without_industry(postings: DataFrame, job_industries: DataFrame) -> DataFrame:
@@ -53,23 +52,16 @@ def company_name_collisions(companies: DataFrame) -> DataFrame:
             .where(F.col("companies") >= 2))
 
 
-def duplicate_postings_report(postings: DataFrame, max_broadcast_ids: int = 2_000_000) -> DataFrame:
+def duplicate_postings_report(postings: DataFrame) -> DataFrame:
     """Posting ids on more than one row, with their number of distinct versions (null equals null).
 
-    Repeated ids are found on the ``job_id`` column alone. Only the rows of
-    those ids (a small share) are then compared over all 25 columns: the id
-    list is broadcast to filter the scan when a count shows it is small, so
-    the wide rows of unique postings are never shuffled.
+    Rows are compared by a digest of all 25 columns, so only ids and digests are shuffled.
     """
-    cols = [f.name for f in schemas.JOB_POSTINGS.fields]
-    repeated = (postings.where(F.col("job_id").isNotNull())
-                .groupBy("job_id").agg(F.count(F.lit(1)).alias("rows"))
-                .where(F.col("rows") > 1))
-    ids = broadcast_if_small(repeated.select("job_id"), max_broadcast_ids)
-    versions = (postings.join(ids, "job_id", "left_semi")
-                .groupBy(*cols).agg(F.count(F.lit(1)).alias("_rows"))
-                .groupBy("job_id").agg(F.count(F.lit(1)).alias("versions")))
-    return repeated.join(versions, "job_id", "inner").select("job_id", "rows", "versions")
+    row = F.to_json(F.struct(*[f.name for f in schemas.JOB_POSTINGS.fields]), {"ignoreNullFields": "false"})
+    versions = (postings.where(F.col("job_id").isNotNull())
+                .groupBy("job_id", F.sha2(row, 256).alias("_row")).agg(F.count(F.lit(1)).alias("_rows")))
+    return (versions.groupBy("job_id").agg(F.sum("_rows").alias("rows"), F.count(F.lit(1)).alias("versions"))
+            .where(F.col("rows") > 1))
 
 
 def title_variants(postings: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ from hirelake.sources.csv_loaders import POSITIONAL, positional_from_records, po
 from hirelake.sources.csv_records import parsed_from_marks, record_counts_from_marks, record_marks
 from hirelake.sources.files import read_export_documents, read_export_lines
 from hirelake.sources.tables import (
-    CatalogTables, TableSet, create_empty_table, ensure_database, insert_rows, lowercase_columns, replace_table,
+    CatalogTables, NewVersions, TableSet, ensure_database, lowercase_columns, replace_table,
 )
 
 DEFAULT_DATABASE = "hirelake"
@@ -108,25 +108,19 @@ def rebuild_from_lines(spark: SparkSession, csv_lines: DataFrame, json_lines: Da
     a bucket of the largest table is a few hundred megabytes.
     """
     ensure_database(spark, database)
+    new = NewVersions(spark, database)
 
-    def store(df: DataFrame, name: str) -> str:
+    def store(df: DataFrame, name: str) -> None:
         key = BUCKET_KEYS.get(name)
-        return replace_table(df, database, name, bucket_by=(key, buckets) if buckets and key else None)
+        new.write(df, name, bucket_by=(key, buckets) if buckets and key else None)
 
-    def stored(name: str) -> DataFrame:
-        return spark.table(f"`{database}`.`{name}`")
-
-    # Stage 0: the typed tables exist, empty, before anything is loaded into them.
-    run_concurrently(
-        [lambda n=n, sc=sc: create_empty_table(spark, database, n, sc) for n, sc in schemas.TYPED_TABLES.items()]
-        + [lambda n=n: create_empty_table(spark, database, n, schemas.LANDING) for n in LANDING_TABLES])
-
-    # Stage 1: parse each export format once.
+    # Stage 1: mark CSV records and check JSON lines once.
+    stages = ("_stage_csv_lines", "_stage_json_lines")
     run_concurrently([
-        lambda: replace_table(record_marks(csv_lines), database, "_stage_csv_lines"),
-        lambda: replace_table(json_docs.classify_lines(json_lines), database, "_stage_json_lines"),
+        lambda: new.write(record_marks(csv_lines), stages[0]),
+        lambda: new.write(json_docs.classify_lines(json_lines), stages[1]),
     ])
-    marks, checked = stored("_stage_csv_lines"), stored("_stage_json_lines")
+    marks, checked = (new[stage] for stage in stages)
     good = checked.where(F.col("ok"))
     csv_files = csv_lines.select("file_name").distinct()
 
@@ -136,19 +130,19 @@ def rebuild_from_lines(spark: SparkSession, csv_lines: DataFrame, json_lines: Da
                        "job_postings")]
         + [lambda k=k, sc=sc: store(positional_from_records(parsed_from_marks(marks, k), k, sc), k)
            for k, sc in POSITIONAL.items()]
-        + [lambda k=k: replace_table(good.where(F.col("kind") == k).select("data"), database, f"{k}_json")
+        + [lambda k=k: new.write(good.where(F.col("kind") == k).select("data"), f"{k}_json")
            for k in json_docs.CLEANERS]
-        + [lambda: replace_table(checked.where(~F.col("ok")).select(
-               "file_name", "kind", "line_no", F.col("line").alias("raw_text")), database, QUARANTINE_TABLE),
-           lambda: insert_rows(spark, database, "industries", schemas.INDUSTRY_SEED,
-                               ["industry_id", "industry_name"]),
-           lambda: replace_table(load_audit_from(record_counts_from_marks(marks), checked, csv_lines, json_lines),
-                                 database, AUDIT_TABLE)])
+        + [lambda: new.write(checked.where(~F.col("ok")).select(
+               "file_name", "kind", "line_no", F.col("line").alias("raw_text")), QUARANTINE_TABLE),
+           lambda: new.write(spark.createDataFrame(list(schemas.INDUSTRY_SEED), schemas.TYPED_TABLES["industries"]), "industries"),
+           lambda: new.write(load_audit_from(record_counts_from_marks(marks), checked, csv_lines, json_lines), AUDIT_TABLE)])
 
-    # Stage 3: clean tables from the stored landing tables.
-    run_concurrently([lambda k=k, c=c: store(c(stored(f"{k}_json")), k)
-                      for k, c in json_docs.CLEANERS.items()])
+    # Stage 3: clean tables from the landed documents.
+    run_concurrently([lambda k=k, c=c: store(c(new[f"{k}_json"]), k) for k, c in json_docs.CLEANERS.items()])
 
+    # Every load has succeeded: the new versions take the tables' names.
+    new.publish(*[name for name in new.written if name not in stages])
+    new.forget(*stages)
     return _row_counts(spark, database, REBUILT_TABLES, "table_name")
 
 

@@ -1,8 +1,9 @@
 """Reading and replacing stored tables.
 
-Tables are Parquet directories registered in a session-catalog database. A
-table is replaced whole (``overwrite``) with an explicit location, so a rerun
-in a new session replaces it again instead of failing on the existing folder.
+Tables are Parquet directories registered in a session-catalog database. A new
+version of a table is written to a folder of its own and takes the table's name
+only when it is complete, so a failed load leaves the earlier version in place.
+Folders of earlier versions stay until their owner removes them.
 """
 
 from __future__ import annotations
@@ -57,27 +58,62 @@ def table_location(spark: SparkSession, database: str, name: str) -> str:
     return f"{root}/{name}"
 
 
-def replace_table(df: DataFrame, database: str, name: str, location: str | None = None,
-                  bucket_by: tuple[str, int] | None = None) -> str:
-    """Store ``df`` as ``database.name``, replacing any earlier table of that name.
+class NewVersions:
+    """New versions of tables of one database, readable here until ``publish`` gives them their names."""
 
-    ``bucket_by=(column, n)`` stores the table in ``n`` buckets of ``column``
-    (one file per bucket): later joins and aggregations on that column between
-    tables bucketed the same way read co-located data instead of shuffling it.
-    Returns the qualified name. The write is one Spark job; if it fails (for
-    instance on a bad literal in a strict load) no rows are committed.
+    def __init__(self, spark: SparkSession, database: str):
+        self.spark, self.database, self.run = spark, database, uuid.uuid4().hex[:12]
+        self.written: list[str] = []
+
+    def _pending(self, name: str) -> str:
+        return f"`{self.database}`.`{name}__{self.run}`"
+
+    def write(self, df: DataFrame, name: str, bucket_by: tuple[str, int] | None = None) -> None:
+        """Write ``df`` as the next version of ``name``, in one Spark job.
+
+        ``bucket_by=(column, n)`` stores it in ``n`` buckets of ``column`` (one file per bucket):
+        later joins and aggregations on that column between tables bucketed the same way read
+        co-located data instead of shuffling it.
+        """
+        path = f"{table_location(self.spark, self.database, name)}-{self.run}"
+        if bucket_by is None:
+            writer = df.write
+        else:
+            col, n = bucket_by
+            writer = df.repartition(n, col).write.bucketBy(n, col).sortBy(col)
+        writer.format("parquet").option("path", path).saveAsTable(self._pending(name))
+        self.written.append(name)
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self.spark.table(self._pending(name))
+
+    def publish(self, *names: str) -> None:
+        """Let the given versions (by default all that were written) take the place of the earlier ones."""
+        for name in names or tuple(self.written):
+            self.spark.sql(f"DROP TABLE IF EXISTS `{self.database}`.`{name}`")
+            self.spark.sql(f"ALTER TABLE {self._pending(name)} RENAME TO `{self.database}`.`{name}`")
+
+    def forget(self, *names: str) -> None:
+        """Unregister versions that won't be published."""
+        for name in names:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self._pending(name)}")
+
+
+def replace_table(df: DataFrame, database: str, name: str, bucket_by: tuple[str, int] | None = None) -> str:
+    """Store ``df`` as ``database.name`` in place of any earlier table; return the qualified name.
+
+    If the write fails (for instance on a bad literal in a strict load), the earlier table stays.
     """
-    spark = df.sparkSession
-    path = location or table_location(spark, database, name)
-    fq = f"`{database}`.`{name}`"
-    spark.sql(f"DROP TABLE IF EXISTS {fq}")
-    if bucket_by is None:
-        writer = df.write
-    else:
-        col, n = bucket_by
-        writer = df.repartition(n, col).write.bucketBy(n, col).sortBy(col)
-    writer.mode("overwrite").format("parquet").option("path", path).saveAsTable(fq)
-    return fq
+    version = NewVersions(df.sparkSession, database)
+    version.write(df, name, bucket_by)
+    version.publish()
+    return f"`{database}`.`{name}`"
+
+
+def stored_as(df: DataFrame, database: str, name: str) -> DataFrame:
+    """Replace ``database.name`` by ``df`` and read it back."""
+    ensure_database(df.sparkSession, database)
+    return df.sparkSession.table(replace_table(df, database, name))
 
 
 def create_empty_table(spark: SparkSession, database: str, name: str, schema) -> str:

@@ -16,8 +16,9 @@ from hirelake import schemas
 from hirelake.streaming.ingest import _batch_path, write_once
 
 
-def _posting_stream(spark: SparkSession, source_dir: str, max_files: int) -> DataFrame:
-    return (spark.readStream.schema(schemas.JOB_POSTINGS).option("maxFilesPerTrigger", str(max_files))
+def _posting_stream(spark: SparkSession, source_dir: str, max_files: int | None) -> DataFrame:
+    reader = spark.readStream.schema(schemas.JOB_POSTINGS)
+    return ((reader.option("maxFilesPerTrigger", max_files) if max_files else reader)
             .parquet(source_dir))
 
 
@@ -33,7 +34,7 @@ def _run_complete(counts: DataFrame, result_path: str, checkpoint: str, availabl
 
 
 def start_work_type_counts(spark: SparkSession, source_dir: str, result_path: str, checkpoint: str,
-                           available_now: bool = True, max_files: int = 1) -> StreamingQuery:
+                           available_now: bool = True, max_files: int | None = None) -> StreamingQuery:
     """Postings per formatted work type (null a group), kept current as posting files arrive."""
     counts = (_posting_stream(spark, source_dir, max_files)
               .groupBy(F.col("formatted_work_type").alias("work_type"))
@@ -43,7 +44,7 @@ def start_work_type_counts(spark: SparkSession, source_dir: str, result_path: st
 
 def start_industry_counts(spark: SparkSession, source_dir: str, job_industries: DataFrame,
                           result_path: str, checkpoint: str, available_now: bool = True,
-                          max_files: int = 1) -> StreamingQuery:
+                          max_files: int | None = None) -> StreamingQuery:
     """Posting-industry pairs per industry id, kept current as posting files arrive.
 
     Each streamed posting joins the complete, static ``job_industries`` table

@@ -26,8 +26,11 @@ from hirelake.sources.files import number_lines, text_scan
 from hirelake.plans.reports import latest_headcount_per_company
 
 
-def _file_stream(spark: SparkSession, source_dir: str, max_files: int) -> DataFrame:
-    reader = spark.readStream.option("maxFilesPerTrigger", str(max_files))
+def _file_stream(spark: SparkSession, source_dir: str, max_files: int | None) -> DataFrame:
+    """New files of ``source_dir``: all that wait, or at most ``max_files`` per micro-batch."""
+    reader = spark.readStream
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
     return text_scan(reader, source_dir)
 
 
@@ -63,7 +66,7 @@ def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool, name:
 
 
 def start_postings_ingest(spark: SparkSession, source_dir: str, table_path: str, checkpoint: str,
-                          available_now: bool = True, max_files: int = 1) -> StreamingQuery:
+                          available_now: bool = True, max_files: int | None = None) -> StreamingQuery:
     """Append typed postings from posting CSV files as they arrive; each file binds by its own header."""
 
     def handle(files: DataFrame, batch_id: int) -> None:
@@ -75,7 +78,7 @@ def start_postings_ingest(spark: SparkSession, source_dir: str, table_path: str,
 
 def start_json_ingest(spark: SparkSession, source_dir: str, table_path: str, quarantine_path: str,
                       checkpoint: str, kind: str = "job_industries", available_now: bool = True,
-                      max_files: int = 1) -> StreamingQuery:
+                      max_files: int | None = None) -> StreamingQuery:
     """Flatten well-formed JSON documents into ``table_path``; malformed lines go to ``quarantine_path``."""
     cleaner = json_docs.CLEANERS[kind]
 
@@ -94,7 +97,7 @@ def start_json_ingest(spark: SparkSession, source_dir: str, table_path: str, qua
 
 
 def start_headcount_latest(spark: SparkSession, source_dir: str, table_path: str, checkpoint: str,
-                           available_now: bool = True, max_files: int = 1,
+                           available_now: bool = True, max_files: int | None = None,
                            compact_every: int = 20) -> StreamingQuery:
     """Keep each company's latest snapshot as headcount CSV files arrive (upsert by company).
 

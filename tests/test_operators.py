@@ -40,5 +40,5 @@ def _hinted(df) -> bool:
 def test_size_checked_broadcast(spark):
     assert _hinted(broadcast_if_small(spark.range(5), 10))
     assert not _hinted(broadcast_if_small(spark.range(50), 10))
-    assert _hinted(broadcast_if_few(spark.range(50), spark.range(3), 10))
-    assert not _hinted(broadcast_if_few(spark.range(50), spark.range(20), 10))
+    assert _hinted(broadcast_if_few(spark.range(50), spark.range(3), max_bytes=160))
+    assert not _hinted(broadcast_if_few(spark.range(50), spark.range(20), max_bytes=160))
