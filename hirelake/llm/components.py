@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from hirelake.llm.shared import saved
+from hirelake.llm.shared import saved_compactly
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -31,7 +31,7 @@ def components(edges: DataFrame) -> DataFrame:
     a, b = edges.columns
     now = edges.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct()
     while True:
-        now = saved(_small_star(_large_star(now)))
+        now = saved_compactly(_small_star(_large_star(now)))
         ends = now.select(F.col("u").alias("node"), F.lit(1).alias("links"), F.lit(0).alias("held")).unionAll(now.select("v", F.lit(0), F.lit(1)))
         if ends.groupBy("node").agg(F.sum("links").alias("links"), F.max("held").alias("held")).where("links + held > 1").isEmpty():
             break  # every node is either a root or linked to one root alone

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, functions as F, types as T
 
 from hirelake.llm import words as W
 from hirelake.llm.components import components
-from hirelake.llm.shared import saved, text_key
+from hirelake.llm.shared import saved, saved_compactly, text_key
 
 
 @dataclass(frozen=True)
@@ -223,18 +223,19 @@ def duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     texts = keyed.select("node", "text")
     bands = saved(band_keys(texts, sampled, options).distinct())
     left = bands.join(bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "band")
-    left = saved(left.join(left.groupBy("node").agg(F.sum("n").alias("shared")), "node").select("band", "node", "shared"))
+    left = saved_compactly(left.join(left.groupBy("node").agg(F.sum("n").alias("shared")), "node").select("band", "node", "shared"))
     some = saved(texts.join(left.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.first("text").alias("text")))
-    links = spark.createDataFrame([], "a binary, b binary")
+    tried = links = spark.createDataFrame([], "a binary, b binary")
     while True:
         centres = left.groupBy("band").agg(F.max(F.struct("shared", "node")).alias("c"), F.count("*").alias("n")).where("n > 1")
         left = left.join(centres.select("band", F.col("c.node").alias("b")), "band").where("node <> b").withColumnRenamed("node", "a")
-        left = saved(left)
-        found = saved(_compared(left.select("a", "b").distinct(), some, slots, options))
+        left = saved_compactly(left)
+        pairs = saved_compactly(left.select("a", "b").distinct().join(tried, ["a", "b"], "left_anti"))
+        found = saved_compactly(_compared(pairs, some, slots, options))
         if found.isEmpty():
             break
-        links = links.unionAll(found)
-        left = left.join(found, ["a", "b"], "left_anti").select("band", F.col("a").alias("node"), "shared")
+        tried, links = tried.unionAll(pairs), links.unionAll(found)
+        left = left.join(links, ["a", "b"], "left_anti").select("band", F.col("a").alias("node"), "shared")
     groups = components(links)
     members = keyed.select("id", "node").join(groups, "node", "left").select("id", "node", F.coalesce("root", "node").alias("class_key"))
     members = saved(members)

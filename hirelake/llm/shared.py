@@ -16,6 +16,16 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def saved_compactly(df: DataFrame, rows_each: int = 250_000) -> DataFrame:
+    """``saved``, then read in partitions of about ``rows_each`` rows.
+
+    For frames of narrow rows that can be far smaller than what they were made from: a later shuffle
+    then writes a few files in place of one set per original partition.
+    """
+    kept = saved(df)
+    return kept.coalesce(max(1, -(-kept.count() // rows_each)))
+
+
 def text_key(text: Column) -> Column:
     """A 16-byte key that only equal texts share."""
     return F.unhex(F.substring(F.sha2(text, 256), 1, 32))
