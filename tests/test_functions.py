@@ -42,12 +42,14 @@ def test_loose_double(spark):
 
 
 def test_strict_integral_and_boolean(spark):
-    assert _one(spark, ["12", "12.0", "2.5", None], strict_integral) == [12, 12, 3, None]
+    assert _one(spark, ["12", "12.0", None], strict_integral) == [12, 12, None]
     assert _one(spark, ["1", "TRUE", "0", "False", None], strict_boolean) == [True, True, False, False, None]
     with pytest.raises(PySparkException):
         _one(spark, ["yes"], strict_boolean)
     with pytest.raises(PySparkException):
         _one(spark, ["x1"], strict_integral)
+    with pytest.raises(PySparkException):
+        _one(spark, ["2.5"], strict_integral)
 
 
 def test_epoch_month_ignores_session_time_zone(spark):
