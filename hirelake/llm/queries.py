@@ -36,9 +36,10 @@ def secrets_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = secret_scan.scan_secrets(read_table(spark, tables_dir, "documents"))
     base = [p.kind for p in secret_scan.PATTERNS]
     count = lambda test: F.size(F.filter("spans", test)).cast("long")
+    of_kind = lambda kind: count(lambda s: s["kind"] == kind)
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     return found.select(
-        "doc_id", *[count(lambda s, kind=kind: s["kind"] == kind).alias(f"n_{kind}") for kind in base],
+        "doc_id", *[of_kind(kind).alias(f"n_{kind}") for kind in base],
         F.sha2(listed(F.filter("spans", lambda s: s["kind"].isin(base))), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"),
         count(lambda s: s["live"]).alias("n_live"), count(lambda s: ~s["live"]).alias("n_example"))
 
