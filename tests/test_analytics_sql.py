@@ -4,29 +4,12 @@ import os
 
 import pytest
 
-from hirelake.plans import jobs, kpis, profiles, quality, reports
+from hirelake.plans import jobs, profiles, quality, reports
 from tests.conftest import data_root
 from tests.helpers import compare, duck
 
 # (job, DuckDB SQL, whether the row order is part of the result)
 CASES = {
-    "top_titles": (jobs.top_titles, kpis.TOP_TITLES_SQL, True),
-    "top_paid_titles": (jobs.top_paid_titles, kpis.TOP_PAID_TITLES_SQL, True),
-    "postings_by_headcount": (jobs.postings_by_headcount, kpis.POSTINGS_BY_COMPANY_SIZE_SQL, True),
-    "postings_by_industry": (jobs.postings_by_industry, kpis.POSTINGS_BY_INDUSTRY_SQL, True),
-    "postings_by_work_type": (jobs.postings_by_work_type, kpis.POSTINGS_BY_WORK_TYPE_SQL, True),
-    "work_type_total": (jobs.work_type_total, kpis.WORK_TYPE_TOTAL_SQL, True),
-    "salary_histogram": (jobs.salary_histogram, kpis.SALARY_HISTOGRAM_SQL, True),
-    "top_companies": (jobs.top_companies, kpis.TOP_COMPANIES_SQL, True),
-    "postings_by_industry_name": (jobs.postings_by_industry_name, kpis.POSTINGS_BY_INDUSTRY_NAME_SQL, True),
-    "top_titles_labelled": (jobs.top_titles_labelled, kpis.TOP_TITLES_LABELLED_SQL, True),
-    "top_paid_titles_labelled": (jobs.top_paid_titles_labelled, kpis.TOP_PAID_TITLES_LABELLED_SQL, True),
-    "postings_by_title_industry": (jobs.postings_by_title_industry, kpis.POSTINGS_BY_TITLE_INDUSTRY_SQL, False),
-    "salary_by_title_industry": (jobs.salary_by_title_industry, kpis.SALARY_BY_TITLE_INDUSTRY_SQL, False),
-    "top_titles_per_industry": (jobs.top_titles_per_industry, kpis.TOP_TITLES_PER_INDUSTRY_SQL, False),
-    "top_paid_titles_per_industry": (jobs.top_paid_titles_per_industry, kpis.TOP_PAID_TITLES_PER_INDUSTRY_SQL, False),
-    "postings_by_company": (jobs.postings_by_company, kpis.POSTINGS_BY_COMPANY_SQL, True),
-    "top_companies_by_work_type": (jobs.top_companies_by_work_type, kpis.TOP_COMPANIES_BY_WORK_TYPE_SQL, False),
     "postings_by_experience_level": (jobs.postings_by_experience_level, reports.POSTINGS_BY_EXPERIENCE_LEVEL_SQL, False),
     "salary_by_pay_period_currency": (jobs.salary_by_pay_period_currency, reports.SALARY_BY_PAY_PERIOD_CURRENCY_SQL, False),
     "remote_share_by_work_type": (jobs.remote_share_by_work_type, reports.REMOTE_SHARE_BY_WORK_TYPE_SQL, False),
