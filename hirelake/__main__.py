@@ -23,7 +23,7 @@ def _parser() -> argparse.ArgumentParser:
     r = sub.add_parser("rebuild", help="load export files into a database")
     r.add_argument("base")
     r.add_argument("database")
-    r.add_argument("--from-files", action="store_true", help="BASE holds <kind>/*.csv|json files")
+    r.add_argument("--from-files", action="store_true", help="BASE holds <kind>/*.csv|json or <kind>.csv|json files")
     r.add_argument("--buckets", type=int, default=None)
     r.add_argument("--json-layout", choices=["lines", "file"], default="lines",
                    help="with --from-files: one JSON document per line or per file")

@@ -22,11 +22,11 @@ from hirelake import schemas
 from hirelake.plans import kpis
 from hirelake.sources import json_docs
 from hirelake.sources.audit import load_audit_from
-from hirelake.sources.csv_loaders import POSITIONAL, positional_from_records, postings_from_records
+from hirelake.sources.csv_loaders import POSITIONAL, load_positional, load_postings, positional_from_records, postings_from_records
 from hirelake.sources.csv_records import parsed_from_marks, record_counts_from_marks, record_marks
-from hirelake.sources.files import read_export_documents, read_export_lines
+from hirelake.sources.files import number_lines, read_export_documents, read_export_lines, text_scan
 from hirelake.sources.tables import (
-    CatalogTables, NewVersions, TableSet, ensure_database, lowercase_columns, replace_table,
+    CatalogTables, NewVersions, TableSet, ensure_database, lowercase_columns, replace_table, stored_as,
 )
 
 DEFAULT_DATABASE = "hirelake"
@@ -84,8 +84,10 @@ def rebuild_all_tables(spark: SparkSession, base_path: str, database: str = DEFA
 
 def rebuild_from_files(spark: SparkSession, base_path: str, database: str = DEFAULT_DATABASE,
                        buckets: int | None = None, json_layout: str = "lines") -> DataFrame:
-    """Load raw export files ``{base_path}/<kind>/*.csv`` and ``*.json`` into ``database``.
+    """Load the raw export files (CSV and JSON) of ``base_path`` into ``database``.
 
+    They lie in folders named for their kind (``benefits/2024.csv``) or, named for it themselves,
+    directly in ``base_path`` (``benefits.csv``).
     ``json_layout`` is ``"lines"`` (one document per line) or ``"file"`` (one
     document per file, e.g. a pretty-printed array).
     """
@@ -98,6 +100,23 @@ def rebuild_from_files(spark: SparkSession, base_path: str, database: str = DEFA
     return rebuild_from_lines(spark, read_export_lines(spark, base_path, "csv"), json_lines, database, buckets)
 
 
+def load_file(spark: SparkSession, path: str, table: str, database: str = DEFAULT_DATABASE) -> DataFrame:
+    """Store the rows of one export file (or of all that ``path`` matches) as ``table``, and return them.
+
+    The rows replace those of an earlier table, which stays if the load fails.
+    """
+    lines = number_lines(text_scan(spark.read, path, F.concat_ws("/", F.lit(table), F.col("_metadata.file_name"))))
+    if table == "job_postings":
+        rows = load_postings(lines)
+    elif table in POSITIONAL:
+        rows = load_positional(lines, table, POSITIONAL[table])
+    elif table in json_docs.CLEANERS:
+        rows = json_docs.CLEANERS[table](json_docs.landing_table(lines, table))
+    else:
+        raise ValueError(f"no export file holds {table!r}; choose from {', '.join(schemas.EXPORT_KINDS)}")
+    return stored_as(rows, database, table)
+
+
 def rebuild_from_lines(spark: SparkSession, csv_lines: DataFrame, json_lines: DataFrame,
                        database: str = DEFAULT_DATABASE, buckets: int | None = None) -> DataFrame:
     """Replace the 13 tables of ``database`` from CSV and JSON export lines ``(file_name, line_no, line)``.

@@ -73,3 +73,6 @@ TYPED_TABLES = {
     "job_industries": JOB_INDUSTRIES,
     "industries": INDUSTRIES,
 }
+
+#: The tables that export files hold; ``industries`` is seeded instead.
+EXPORT_KINDS = tuple(name for name in TYPED_TABLES if name != "industries")

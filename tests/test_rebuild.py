@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from hirelake.plans import rebuild, sql
 from hirelake.sources import csv_loaders, json_docs
 from tests.conftest import data_root
@@ -106,3 +108,23 @@ def test_bucketed_tables_join_without_shuffle(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_flat_folder_and_single_files(spark, tmp_path):
+    texts = {  # made up for the test
+        "job_postings.csv": "job_id,title,max_salary\nj1,Nurse,10\nj2,Chef,\n", "benefits.csv": "job_id,inferred,type\nj1,true,Dental\n",
+        "employee_counts.csv": "company_id,employee_count,follower_count,time_recorded\nc1,10,20,5\n", "job_skills.csv": "job_id,skill_abr\nj1,MED\nj2,FOOD\n",
+        "companies.json": '[{"company_id": "c1", "name": "Acme"}]\n', "company_industries.json": '[{"company_id": "c1", "industry": "Food"}]\n',
+        "company_specialities.json": '[{"company_id": "c1", "speciality": "Soup"}]\n', "job_industries.json": '[{"job_id": "j1", "industry_id": "IND002"}]\n',
+    }
+    for name, text in texts.items():
+        (tmp_path / name).write_text(text, encoding="utf-8")
+    counts = {r.table_name: r.row_count for r in rebuild.rebuild_from_files(spark, str(tmp_path), "flat_test").collect()}
+    assert len(counts) == 13 and counts == {**dict.fromkeys(counts, 1), "job_postings": 2, "job_skills": 2, "industries": 10}
+    assert spark.table("flat_test.companies").select("company_id", "name").collect() == [("c1", "Acme")]
+    for name in texts:
+        table = name.split(".")[0]
+        got = rebuild.load_file(spark, str(tmp_path / name), table, "single_test")
+        assert got.count() and sorted(map(repr, got.collect())) == sorted(map(repr, spark.table(f"flat_test.{table}").collect()))
+    with pytest.raises(ValueError, match="no export file"):
+        rebuild.load_file(spark, str(tmp_path / "benefits.csv"), "industries", "single_test")
