@@ -18,6 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, functions as F
 
 from hirelake.llm import words as W
+from hirelake.llm.shared import saved
 
 #: Slots of the table that tells which anchors recur (16 MB as bits), and slots per block of it.
 _SLOTS, _BLOCK = 1 << 27, 1 << 16
@@ -129,6 +130,34 @@ def excerpts(docs: DataFrame, bits: Broadcast, window: int, run: int) -> DataFra
     return docs.mapInArrow(run_, f"key long, id {kind}, version long, start int, stop int, anchor int, text binary, copied boolean, other {kind}")
 
 
+def recurring_windows(found: DataFrame, window: int) -> DataFrame:
+    """The windows that occur more than once in excerpts (key, id, version, start, text).
+
+    One row per place: (id, version, start, stop), how many ``rows`` hold the window there (more than one
+    if rows repeat an id and its text), and ``first`` and ``last``, the least and greatest place (id,
+    version, start, rows) of the same window. Windows are counted by hash and combined before the
+    shuffle, so excerpts around one anchor are spread over all tasks and none holds them at once.
+    """
+    kind = found.schema["id"].dataType.simpleString()
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in W.pieces(batch, "text"):
+                words = W.split(piece.column("text").cast(pa.string()))
+                hashes, owner = W.windows(words.hash, window), words.owners()
+                at = np.flatnonzero(owner[:len(hashes)] == owner[window - 1:]) if len(hashes) else np.zeros(0, np.int64)
+                of = pa.array(owner[at])
+                start = np.asarray(piece.column("start"))[owner[at]] + at - words.first[owner[at]]
+                yield pa.RecordBatch.from_arrays([piece.column("key").take(of), pa.array(hashes[at].view(np.int64)), piece.column("id").take(of), piece.column("version").take(of),
+                                                  pa.array(start, pa.int32())], ["key", "hash", "id", "version", "start"])
+
+    windows = found.select("key", "id", "version", "start", "text").mapInArrow(cut, f"key long, hash long, id {kind}, version long, start int")
+    places = saved(windows.groupBy("key", "hash", "id", "version", "start").agg(F.count("*").alias("rows")))
+    place = F.struct("id", "version", "start", "rows")
+    times = places.groupBy("key", "hash").agg(F.sum("rows").alias("n"), F.min(place).alias("first"), F.max(place).alias("last")).where("n > 1")
+    return places.join(times, ["key", "hash"]).select("id", "version", "start", (F.col("start") + window).alias("stop"), "rows", "first", "last")
+
+
 def versioned(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """(id, version, text): the version tells texts of a repeated id apart; nulls become empty."""
     text = F.coalesce(F.col(text_col), F.lit(""))
