@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +43,8 @@ class NearDuplicates:
 
 #: Document frequencies are counted per slot of a fixed-size table, in blocks of this many slots.
 _SLOTS, _BLOCK = 1 << 20, 1 << 12
+#: Texts of a band that one block holds, about.
+_TEXTS = 256
 #: Entries of the tables of random draws.
 _DRAWS = 1 << 16
 
@@ -198,6 +201,49 @@ def _compared(pairs: DataFrame, texts: DataFrame, slots: Broadcast, options: Nea
     return similar_pairs(pairs.join(one, "a").join(two, "b").select("a", "b", "text_a", "text_b"), slots, options)
 
 
+def _links_between(members: DataFrame, texts: DataFrame, slots: Broadcast, options: NearDuplicates) -> DataFrame:
+    """Links (a, b) between texts of one band in different classes, for ``members`` (band, node, root).
+
+    The texts outside a band's largest class are compared with all texts of the band, block by block,
+    so a large band is spread over many tasks and each text is sent once per block, not per pair. A
+    text gets one link per class and block.
+    """
+    sizes = members.groupBy("band", "root").agg(F.count("*").alias("n"))
+    split = sizes.groupBy("band").agg(F.max(F.struct("n", "root")).alias("top"), F.sum("n").alias("all"), F.count("*").alias("classes"))
+    split = split.where("classes > 1 and all > 2")  # a pair was compared as centre and member
+    split = split.select("band", F.col("top.root").alias("top"), F.ceil(F.col("all") / _TEXTS).alias("across"), F.ceil((F.col("all") - F.col("top.n")) / _TEXTS).alias("down"))
+    placed = saved_compactly(members.join(split, "band"))
+    one = placed.where("root <> top").selectExpr("band", "pmod(xxhash64(node), down) i", "explode(sequence(0, across - 1)) j", "true outside", "node", "root")
+    two = placed.selectExpr("band", "explode(sequence(0, down - 1)) i", "pmod(xxhash64(node, 1), across) j", "false outside", "node", "root")
+
+    def compare(rows: list[tuple]) -> Iterator[tuple[bytes, bytes]]:
+        nodes, roots = [r[4] for r in rows], np.unique([r[5].hex() for r in rows], return_inverse=True)[1]
+        owner, hashes, times = shingles(W.split(pa.array([r[6] for r in rows], pa.string())), options.shingle)
+        weights = times * slots.value[hashes % np.uint64(_SLOTS)]
+        cuts = np.searchsorted(owner, np.arange(len(rows) + 1))
+        total = np.bincount(owner, weights, len(rows))
+        n = sum(r[3] for r in rows)  # the outside ones come first
+        owner, others, theirs = owner[cuts[n]:] - n, hashes[cuts[n]:], weights[cuts[n]:]
+        for k in range(n):
+            mine, w = hashes[cuts[k]:cuts[k + 1]], weights[cuts[k]:cuts[k + 1]]
+            at = np.minimum(np.searchsorted(mine, others), len(mine) - 1)
+            hit = np.flatnonzero(mine[at] == others)
+            both = np.bincount(owner[hit], np.minimum(theirs[hit], w[at[hit]]), len(rows) - n)
+            good = np.flatnonzero((both >= (options.threshold - 1e-6) * (total[k] + total[n:] - both)) & (roots[n:] != roots[k]))
+            for x in good[np.unique(roots[n:][good], return_index=True)[1]]:
+                yield nodes[k], nodes[n + x]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        for _, block in groupby(rows, lambda r: r[:3]):
+            found = list(compare(list(block)))
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(x, pa.binary()) for x in zip(*found)], ["a", "b"])
+
+    blocks = one.unionAll(two).join(texts, "node").select("band", "i", "j", "outside", "node", "root", "text")
+    return blocks.repartition("band", "i", "j").sortWithinPartitions("band", "i", "j", F.desc("outside")).mapInArrow(run, "a binary, b binary")
+
+
 def duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       options: NearDuplicates = NearDuplicates()) -> DataFrame:
     """Every document with its class: (id, text_key, class_key, class_id, n_copies).
@@ -211,9 +257,9 @@ def duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     Exact copies are compared once. In every band the texts are compared with its centre, the text
     that shares most bands with others; among copies of one original that is the original or the
     copy nearest to it. The texts that are not similar to the centre are compared with a centre
-    of their own, and so on until no comparison links anything. So a band costs comparisons in
-    proportion to its size. A link is found unless neither of its texts is a centre and they never
-    meet through one.
+    of their own, and so on until no comparison links anything. That joins most copies at a cost in
+    proportion to a band's size. Texts of a band that are then still in different classes are all
+    compared with each other, so no two similar texts that share a band stay apart.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -224,6 +270,7 @@ def duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     bands = saved(band_keys(texts, sampled, options).distinct())
     left = bands.join(bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "band")
     left = saved_compactly(left.join(left.groupBy("node").agg(F.sum("n").alias("shared")), "node").select("band", "node", "shared"))
+    candidates = left.select("band", "node")
     some = saved(texts.join(left.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.first("text").alias("text")))
     tried = links = spark.createDataFrame([], "a binary, b binary")
     while True:
@@ -237,6 +284,10 @@ def duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         tried, links = tried.unionAll(pairs), links.unionAll(found)
         left = left.join(links, ["a", "b"], "left_anti").select("band", F.col("a").alias("node"), "shared")
     groups = components(links)
+    members = candidates.join(groups, "node", "left").select("band", "node", F.coalesce("root", "node").alias("root"))
+    late = saved_compactly(_links_between(members, some, slots, options))
+    if not late.isEmpty():
+        groups = components(links.unionAll(late))
     members = keyed.select("id", "node").join(groups, "node", "left").select("id", "node", F.coalesce("root", "node").alias("class_key"))
     members = saved(members)
     heads = members.groupBy("class_key").agg(F.min("id").alias("class_id"), F.count("*").alias("n_copies"))

@@ -45,6 +45,20 @@ def test_classes_equal_those_of_all_pairs(spark):
     assert ids == sorted([top(i) for i in range(len(texts)) if top(i) == i] + [0])  # the null text of row 0 comes twice
 
 
+def test_chains_of_edits_stay_in_one_class(spark):
+    """Every text is similar to the one before it, but not to the one before that."""
+    rng, texts = random.Random(8), []
+    for chain in range(40):
+        words = [f"c{chain}w{i}" for i in range(150)]
+        places = rng.sample(range(5, 145, 6), 22)
+        for k in range(12):
+            texts.append(" ".join(words))
+            for at in places[2 * k:2 * k + 2]:
+                words[at] = f"edit{rng.randrange(10**9)}"
+    rows = near_duplicates.duplicate_classes(documents(spark, texts)).collect()
+    assert {r.doc_id: r.class_id for r in rows} == {i: i - i % 12 for i in range(len(texts))}
+
+
 def test_samples_agree_as_often_as_the_weighted_jaccard_similarity():
     import numpy as np
     hashes = np.arange(1, 301, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
