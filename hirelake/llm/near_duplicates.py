@@ -26,19 +26,17 @@ from hirelake.llm.shared import saved, saved_compactly, text_key
 class NearDuplicates:
     """``bands`` of ``rows`` samples; with 12 of 3, a pair at the threshold is missed once in 3,000.
 
-    A common shingle weighs at least ``sampled_idf`` (when drawing samples) or ``compared_idf``
-    (when comparing two texts) beside 1 for an ordinary one. The low bound keeps texts that only
-    share a widespread passage out of each other's bands. Comparing needs the high one: the shingles
-    that a large group of copies shares are common too, and if they weighed next to nothing, its
-    members' few own shingles would hide that they are copies.
+    A common shingle weighs at least ``least_idf`` beside 1 for an ordinary one. The shingles that a
+    large group of copies shares are common too, and if they weighed next to nothing, its members' few
+    own shingles would hide that they are copies. Samples are drawn by the same weights as texts are
+    compared by, or else such copies would share a band less often than their similarity promises.
     """
 
     shingle: int = 5
     threshold: float = 0.8
     bands: int = 12
     rows: int = 3
-    sampled_idf: float = 0.1
-    compared_idf: float = 0.8
+    least_idf: float = 0.8
 
 
 #: Document frequencies are counted per slot of a fixed-size table, in blocks of this many slots.
@@ -264,10 +262,9 @@ def duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     keyed = rows.where("text is not null").select("id", text_key(F.col("text")).alias("node"), "text")
-    counted = document_frequencies(rows.select("text"), options.shingle)
-    sampled, slots = (spark.sparkContext.broadcast(slot_weights(*counted, least)) for least in (options.sampled_idf, options.compared_idf))
+    slots = spark.sparkContext.broadcast(slot_weights(*document_frequencies(rows.select("text"), options.shingle), options.least_idf))
     texts = keyed.select("node", "text")
-    bands = saved(band_keys(texts, sampled, options).distinct())
+    bands = saved(band_keys(texts, slots, options).distinct())
     left = bands.join(bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "band")
     left = saved_compactly(left.join(left.groupBy("node").agg(F.sum("n").alias("shared")), "node").select("band", "node", "shared"))
     candidates = left.select("band", "node")

@@ -59,6 +59,20 @@ def test_chains_of_edits_stay_in_one_class(spark):
     assert {r.doc_id: r.class_id for r in rows} == {i: i - i % 12 for i in range(len(texts))}
 
 
+def test_near_copies_of_a_text_that_a_third_of_all_rows_hold(spark):
+    rng = random.Random(9)
+    words = [f"w{i}" for i in range(120)]
+    texts = [" ".join(words)] * 700
+    for _ in range(150):
+        copy = list(words)
+        for at in rng.sample(range(5, 115, 6), 2):
+            copy[at] = f"edit{rng.randrange(10**9)}"
+        texts.append(" ".join(copy))
+    texts += [" ".join(f"u{rng.randrange(10**9)}" for _ in range(120)) for _ in range(1250)]
+    rows = near_duplicates.duplicate_classes(documents(spark, texts)).collect()
+    assert {r.doc_id: r.class_id for r in rows} == {i: 0 if i < 850 else i for i in range(len(texts))}
+
+
 def test_samples_agree_as_often_as_the_weighted_jaccard_similarity():
     import numpy as np
     hashes = np.arange(1, 301, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
