@@ -2,7 +2,8 @@
 
 Recurring phrases are confirmed and compiled into Aho-Corasick automata, one per shard of anchors,
 and all text of documents that may hold a shard's phrases is streamed through its automaton, which
-finds every occurrence. All but the first are removed.
+finds every occurrence. All but the first are removed. An anchor with more excerpts than an automaton
+is built for has its phrases counted by hash instead, spread over all tasks.
 """
 
 from __future__ import annotations
@@ -14,9 +15,10 @@ import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from hirelake.llm.recurring import excerpts, recurring_anchors, versioned
+from hirelake.llm.recurring import excerpts, recurring_anchors, recurring_windows, versioned
+from hirelake.llm.shared import saved
 
-#: Excerpts that one automaton is built for, unless a single anchor has more.
+#: Excerpts that one automaton is built for, and the most of one anchor that a task holds.
 _SHARD = 20_000
 
 
@@ -55,35 +57,38 @@ def repeated_runs(shard: list[tuple], window: int) -> Iterator[tuple[int, int, i
             yield place, first, stop
 
 
-def repeated_words(docs: DataFrame, window: int = 20, run: int = 8) -> DataFrame:
+def repeated_words(docs: DataFrame, window: int = 20, run: int = 8, most: int = _SHARD) -> DataFrame:
     """(id, version, text) to (id, version, start, stop): runs of words to remove, possibly overlapping."""
     bits = docs.sparkSession.sparkContext.broadcast(recurring_anchors(docs.select("text"), window, run))
     found = excerpts(docs, bits, window, run).select("key", "id", "version", "start", "stop", "text")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def result(rows: list[tuple]) -> pa.RecordBatch:
-            columns = list(zip(*rows)) or [()] * 4
-            return pa.RecordBatch.from_arrays(list(map(pa.array, columns, kinds)), ["id", "version", "start", "stop"])
+            columns = list(zip(*rows)) or [()] * 6
+            return pa.RecordBatch.from_arrays(list(map(pa.array, columns, kinds)), ["id", "version", "start", "stop", "key", "text"])
 
         def searched(shard: list[tuple]) -> pa.RecordBatch:
-            return result([(*shard[i][1:3], shard[i][3] + a, shard[i][3] + b) for i, a, b in repeated_runs([x[4] for x in shard], window)])
+            return result([(*shard[i][1:3], shard[i][3] + a, shard[i][3] + b, None, None) for i, a, b in repeated_runs([x[4] for x in shard], window)])
 
-        shard, group, kinds = [], [], None
+        shard, group, kinds, last, crowded = [], [], None, None, False
         for batch in batches:
-            kinds = [batch.schema.field("id").type, pa.int64(), pa.int32(), pa.int32()]
+            kinds = [batch.schema.field("id").type, pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.binary()]
             done = []
             for key, id_, version, start, stop, text in zip(*(c.to_pylist() for c in batch.columns)):
                 if text is None:
-                    done.append((id_, version, start, stop))
+                    done.append((id_, version, start, stop, None, None))
                     continue
-                if group and group[0][0] != key:
+                if key != last:
                     if len(group) > 1:  # an anchor that occurs once was let through by chance
                         shard += group
-                    group = []
-                    if len(shard) >= _SHARD:
+                    group, last, crowded = [], key, False
+                    if len(shard) >= most:
                         yield searched(shard)
                         shard = []
                 group.append((key, id_, version, start, text))
+                if crowded or len(group) > most:
+                    done += [(*x[1:4], None, x[0], x[4]) for x in group]
+                    group, crowded = [], True
             yield result(done)
         if len(group) > 1:
             shard += group
@@ -92,20 +97,25 @@ def repeated_words(docs: DataFrame, window: int = 20, run: int = 8) -> DataFrame
 
     kind = docs.schema["id"].dataType.simpleString()
     ordered = found.repartition("key").sortWithinPartitions("key", "id", "version", "start")
-    return ordered.mapInArrow(search, f"id {kind}, version long, start int, stop int")
+    searched = saved(ordered.mapInArrow(search, f"id {kind}, version long, start int, stop int, key long, text binary"))
+    counted = recurring_windows(searched.where("text is not null"), window)
+    first = F.col("first").eqNullSafe(F.struct("id", "version", "start", "rows")) & (F.col("rows") == 1)
+    columns = ["id", "version", "start", "stop"]
+    return searched.where("text is null").select(columns).unionAll(counted.where(~first).select(columns))
 
 
-def remove_repeated_phrases(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 20) -> DataFrame:
+def remove_repeated_phrases(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 20,
+                            most: int = _SHARD) -> DataFrame:
     """Every document without the words of phrases that occurred before: (id, n_words, n_removed, kept_text).
 
     A phrase is ``window`` consecutive words between ASCII white space. It occurred before if it
     starts in a document of smaller id, or earlier in the same one; this is judged on the texts as
     given. ``kept_text`` joins the words left by single spaces. One row comes back per input row:
     null and blank texts have no words, null ids come first, and rows that repeat an id and its text
-    get the same result.
+    get the same result. A task holds at most about twice ``most`` excerpts of text at once.
     """
     rows = versioned(docs, id_col, text_col)
-    runs = repeated_words(rows, window).groupBy("id", "version").agg(F.collect_list(F.struct("start", "stop")).alias("runs"))
+    runs = repeated_words(rows, window, most=most).groupBy("id", "version").agg(F.collect_list(F.struct("start", "stop")).alias("runs"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -43,6 +43,15 @@ def test_result_equals_a_search_of_all_windows(spark):
     assert sum(r[1] for r in rows.values()) > 1000
 
 
+def test_anchors_with_more_excerpts_than_a_task_holds(spark):
+    texts = repetitive_texts(4)
+    docs = documents(spark, texts)
+    rows = {r.doc_id: tuple(r)[1:] for r in phrase_dedup.remove_repeated_phrases(docs, most=3).collect()}
+    assert [rows[i] for i in range(len(texts))] == by_hand(texts)
+    held = phrase_dedup.remove_repeated_phrases(docs.unionAll(docs), most=1).collect()
+    assert sorted(map(str, held)) == sorted(map(str, phrase_dedup.remove_repeated_phrases(docs.unionAll(docs)).collect()))
+
+
 def test_repeated_rows_and_no_rows(spark):
     docs = documents(spark, [" ".join(map(str, range(30)))])
     twice = docs.unionAll(docs).unionAll(docs.withColumn("doc_id", F.lit(None).cast("long")))
