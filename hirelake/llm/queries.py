@@ -7,8 +7,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from hirelake.llm import (decontaminate, license_scan, line_quality, near_duplicates, packing, phrase_dedup, secret_scan,
-                          suffix_dedup, url_filter)
+from hirelake.llm import (decontaminate, license_scan, line_quality, near_duplicates, nearest_vectors, packing, phrase_dedup,
+                          secret_scan, suffix_dedup, url_filter)
 from hirelake.sources.tables import read_table
 
 
@@ -76,3 +76,8 @@ def documents_without_repeated_phrases(spark: SparkSession, tables_dir: str) ->
     """Per document: its words, how many repeat a phrase of 20 words seen before, and a digest of the rest."""
     found = phrase_dedup.remove_repeated_phrases(read_table(spark, tables_dir, "documents"))
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest other vectors of every vector whose id is divisible by 20, by inner product."""
+    return nearest_vectors.nearest_vectors(read_table(spark, tables_dir, "embeddings"), F.col("id") % 20 == 0)
