@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from hirelake.plans import kpis, profiles, quality, rebuild, reports, sql
+from hirelake.plans import appends, kpis, profiles, quality, rebuild, reports, sql
 from hirelake.sources import audit, csv_loaders, exports, json_docs
 from hirelake.sources.tables import TableSet, stored_as
 
@@ -336,5 +336,14 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rebuild.dashboard_refresh(spark, tables_dir, rebuild.DEFAULT_DATABASE)
 
 
+def append_export_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Add the export files to empty tables one at a time; what each load did, and the rows its table then held.
+
+    The tables have a database of their own, so that those of a rebuild stay.
+    """
+    ledger = appends.append_exports(*_exports(spark, tables_dir), database=f"{rebuild.DEFAULT_DATABASE}_appended")
+    return ledger.select("file_name", "table_name", "status", "added_rows", "table_rows")
+
+
 def sql_query_lowercase(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sql.run_sql(spark, sql.WORK_TYPE_QUERY, tables_dir)

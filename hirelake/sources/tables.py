@@ -68,7 +68,7 @@ class NewVersions:
     def _pending(self, name: str) -> str:
         return f"`{self.database}`.`{name}__{self.run}`"
 
-    def write(self, df: DataFrame, name: str, bucket_by: tuple[str, int] | None = None) -> None:
+    def write(self, df: DataFrame, name: str, bucket_by: tuple[str, int] | None = None, partition_by: str | None = None) -> None:
         """Write ``df`` as the next version of ``name``, in one Spark job.
 
         ``bucket_by=(column, n)`` stores it in ``n`` buckets of ``column`` (one file per bucket):
@@ -77,7 +77,7 @@ class NewVersions:
         """
         path = f"{table_location(self.spark, self.database, name)}-{self.run}"
         if bucket_by is None:
-            writer = df.write
+            writer = df.write.partitionBy(partition_by) if partition_by else df.write
         else:
             col, n = bucket_by
             writer = df.repartition(n, col).write.bucketBy(n, col).sortBy(col)
@@ -116,9 +116,19 @@ def stored_as(df: DataFrame, database: str, name: str) -> DataFrame:
     return df.sparkSession.table(replace_table(df, database, name))
 
 
-def create_empty_table(spark: SparkSession, database: str, name: str, schema) -> str:
-    """Create ``database.name`` with ``schema`` and no rows, discarding any earlier table."""
-    return replace_table(spark.createDataFrame([], schema), database, name)
+def create_empty_table(spark: SparkSession, database: str, name: str, schema, partition_by: tuple[str, str] | None = None) -> str:
+    """Create ``database.name`` with ``schema`` and no rows, discarding any earlier table.
+
+    ``partition_by=(column, type)`` adds a partition column.
+    """
+    rows = spark.createDataFrame([], schema)
+    if partition_by is None:
+        return replace_table(rows, database, name)
+    column, kind = partition_by
+    version = NewVersions(spark, database)
+    version.write(rows.withColumn(column, F.lit(None).cast(kind)), name, partition_by=column)
+    version.publish()
+    return f"`{database}`.`{name}`"
 
 
 def insert_rows(spark: SparkSession, database: str, name: str, rows, columns) -> None:
