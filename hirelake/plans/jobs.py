@@ -9,9 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from hirelake.plans import appends, kpis, profiles, quality, rebuild, reports, sql
+from hirelake import schemas
+from hirelake.operators.pairs import industries_frame
+from hirelake.plans import (appends, columns, company_names, filter_cube, headcounts, kpis, profiles, quality, rebuild, relations, reports,
+                            salaries, sql)
 from hirelake.sources import audit, csv_loaders, exports, json_docs
-from hirelake.sources.tables import TableSet, stored_as
+from hirelake.sources.tables import CatalogTables, TableSet, stored_as
 
 
 def _t(spark: SparkSession, tables_dir: str) -> TableSet:
@@ -98,6 +101,32 @@ def top_companies_by_work_type(spark: SparkSession, tables_dir: str) -> DataFram
     return kpis.top_companies_by_work_type(_t(spark, tables_dir)["job_postings"])
 
 
+def top_companies_by_sort_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return kpis.top_companies_by_sort_key(_t(spark, tables_dir)["job_postings"])
+
+
+def dashboard_filter_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The figures behind the dashboard's filters, stored so that filtering needn't read the postings."""
+    t = _t(spark, tables_dir)
+    return _stored(filter_cube.filter_cube(t["job_postings"], t["job_industries"]), "dashboard_filter_cube")
+
+
+# Postings matched to companies, and salaries.
+def headcount_when_listed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return headcounts.headcount_when_listed(t["job_postings"], t["companies"], t["employee_counts"])
+
+
+def company_name_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return company_names.company_name_suggestions(t["job_postings"], t["companies"])
+
+
+def salary_estimates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return salaries.salary_estimates(t["job_postings"], t["job_industries"])
+
+
 # Breakdowns.
 def postings_by_experience_level(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.postings_by_experience_level(_t(spark, tables_dir)["job_postings"])
@@ -332,10 +361,23 @@ def rebuild_all_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rebuild.rebuild_all_tables(spark, tables_dir, rebuild.DEFAULT_DATABASE)
 
 
+def rebuild_from_flat_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild all tables from the files ``{table}.csv`` and ``{table}.json`` in ``folder``; how each column is filled."""
+    rebuild.rebuild_from_files(spark, folder, rebuild.DEFAULT_DATABASE)
+    stored = CatalogTables(spark, rebuild.DEFAULT_DATABASE)
+    return columns.column_profile({name: stored[name] for name in schemas.EXPORT_KINDS})
+
+
 def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rebuild.dashboard_refresh(spark, tables_dir, rebuild.DEFAULT_DATABASE)
 
 
+def relation_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    names = {name for child, _, parent in relations.LINKS for name in (child, parent)} - {"industries"}
+    return relations.relation_audit({name: t[name] for name in names} | {"industries": industries_frame(spark)})
+
+
 def append_export_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Add the export files to empty tables one at a time; what each load did, and the rows its table then held.
 
