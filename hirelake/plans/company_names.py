@@ -55,7 +55,9 @@ def company_name_suggestions(postings: DataFrame, companies: DataFrame) -> DataF
     unmatched = unmatched_company_names(postings, companies).where("company is not null")
     known = companies.select(norm_name("name").alias("name")).dropna().distinct()
     asked = _signed(unmatched.select(F.col("company").alias("name")), shifted=True).withColumnRenamed("name", "company")
-    pairs = asked.join(_signed(known, shifted=False).withColumnRenamed("name", "suggestion"), "_hash")
+    # A name gives up to about 1,300 hashes, which the planner doesn't foresee: it must not broadcast them.
+    offered = _signed(known, shifted=False).withColumnRenamed("name", "suggestion").hint("merge")
+    pairs = asked.join(offered, "_hash")
     distance = F.levenshtein("company", "suggestion", 2)
     near = pairs.select("company", "suggestion", distance.alias("distance")).where("distance between 1 and 2").distinct()
     least = F.min("distance").over(Window.partitionBy("company"))

@@ -133,35 +133,39 @@ def rebuild_from_lines(spark: SparkSession, csv_lines: DataFrame, json_lines: Da
         key = BUCKET_KEYS.get(name)
         new.write(df, name, bucket_by=(key, buckets) if buckets and key else None)
 
-    # Stage 1: mark CSV records and check JSON lines once.
-    stages = ("_stage_csv_lines", "_stage_json_lines")
-    run_concurrently([
-        lambda: new.write(record_marks(csv_lines), stages[0]),
-        lambda: new.write(json_docs.classify_lines(json_lines), stages[1]),
-    ])
-    marks, checked = (new[stage] for stage in stages)
-    good = checked.where(F.col("ok"))
-    csv_files = csv_lines.select("file_name").distinct()
-
-    # Stage 2: typed CSV tables, JSON landing tables, quarantine, seeded dimension, load audit.
-    run_concurrently(
-        [lambda: store(postings_from_records(parsed_from_marks(marks, "job_postings"), files=csv_files),
-                       "job_postings")]
-        + [lambda k=k, sc=sc: store(positional_from_records(parsed_from_marks(marks, k), k, sc), k)
-           for k, sc in POSITIONAL.items()]
-        + [lambda k=k: new.write(good.where(F.col("kind") == k).select("data"), f"{k}_json")
-           for k in json_docs.CLEANERS]
-        + [lambda: new.write(checked.where(~F.col("ok")).select(
-               "file_name", "kind", "line_no", F.col("line").alias("raw_text")), QUARANTINE_TABLE),
-           lambda: new.write(spark.createDataFrame(list(schemas.INDUSTRY_SEED), schemas.TYPED_TABLES["industries"]), "industries"),
-           lambda: new.write(load_audit_from(record_counts_from_marks(marks), checked, csv_lines, json_lines), AUDIT_TABLE)])
-
-    # Stage 3: clean tables from the landed documents.
-    run_concurrently([lambda k=k, c=c: store(c(new[f"{k}_json"]), k) for k, c in json_docs.CLEANERS.items()])
+    try:
+        # Stage 1: mark CSV records and check JSON lines once.
+        stages = ("_stage_csv_lines", "_stage_json_lines")
+        run_concurrently([
+            lambda: new.write(record_marks(csv_lines), stages[0]),
+            lambda: new.write(json_docs.classify_lines(json_lines), stages[1]),
+        ])
+        marks, checked = (new[stage] for stage in stages)
+        good = checked.where(F.col("ok"))
+        csv_files = csv_lines.select("file_name").distinct()
+
+        # Stage 2: typed CSV tables, JSON landing tables, quarantine, seeded dimension, load audit.
+        run_concurrently(
+            [lambda: store(postings_from_records(parsed_from_marks(marks, "job_postings"), files=csv_files),
+                           "job_postings")]
+            + [lambda k=k, sc=sc: store(positional_from_records(parsed_from_marks(marks, k), k, sc), k)
+               for k, sc in POSITIONAL.items()]
+            + [lambda k=k: new.write(good.where(F.col("kind") == k).select("data"), f"{k}_json")
+               for k in json_docs.CLEANERS]
+            + [lambda: new.write(checked.where(~F.col("ok")).select(
+                   "file_name", "kind", "line_no", F.col("line").alias("raw_text")), QUARANTINE_TABLE),
+               lambda: new.write(spark.createDataFrame(list(schemas.INDUSTRY_SEED), schemas.TYPED_TABLES["industries"]), "industries"),
+               lambda: new.write(load_audit_from(record_counts_from_marks(marks), checked, csv_lines, json_lines), AUDIT_TABLE)])
+
+        # Stage 3: clean tables from the landed documents.
+        run_concurrently([lambda k=k, c=c: store(c(new[f"{k}_json"]), k) for k, c in json_docs.CLEANERS.items()])
+    except Exception:
+        new.discard(*new.written)
+        raise
 
     # Every load has succeeded: the new versions take the tables' names.
     new.publish(*[name for name in new.written if name not in stages])
-    new.forget(*stages)
+    new.discard(*stages)
     return _row_counts(spark, database, REBUILT_TABLES, "table_name")
 
 

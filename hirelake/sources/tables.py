@@ -1,9 +1,10 @@
 """Reading and replacing stored tables.
 
 Tables are Parquet directories registered in a session-catalog database. A new
-version of a table is written to a folder of its own and takes the table's name
-only when it is complete, so a failed load leaves the earlier version in place.
-Folders of earlier versions stay until their owner removes them.
+version of a table is written to a folder of its own. When it is complete, one
+catalog call lets the table read that folder, so a failed load leaves the earlier
+version in place and readers find one version or the other. Folders of
+versions that earlier runs wrote stay until their owner removes them.
 """
 
 from __future__ import annotations
@@ -58,12 +59,35 @@ def table_location(spark: SparkSession, database: str, name: str) -> str:
     return f"{root}/{name}"
 
 
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that this run has made and no longer needs."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def point_table(spark: SparkSession, name: str, folder: str) -> None:
+    """Let the table called ``name`` read the Parquet files in ``folder`` from now on; create it if need be.
+
+    An existing table is switched in one catalog call, so a reader sees its earlier rows or the new
+    ones. Only a table whose columns differ, or that has buckets or partitions, is dropped first.
+    """
+    at = "'" + folder.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    if spark.catalog.tableExists(name):
+        columns = spark.catalog.listColumns(name)
+        if not any(c.isBucket or c.isPartition for c in columns) and spark.table(name).dtypes == spark.read.parquet(folder).dtypes:
+            spark.sql(f"ALTER TABLE {name} SET LOCATION {at}")
+            return
+        spark.sql(f"DROP TABLE {name}")
+    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION {at}")
+
+
 class NewVersions:
     """New versions of tables of one database, readable here until ``publish`` gives them their names."""
 
     def __init__(self, spark: SparkSession, database: str):
         self.spark, self.database, self.run = spark, database, uuid.uuid4().hex[:12]
-        self.written: list[str] = []
+        self.written: dict[str, str] = {}
+        self.plain: dict[str, bool] = {}
 
     def _pending(self, name: str) -> str:
         return f"`{self.database}`.`{name}__{self.run}`"
@@ -82,7 +106,8 @@ class NewVersions:
             col, n = bucket_by
             writer = df.repartition(n, col).write.bucketBy(n, col).sortBy(col)
         writer.format("parquet").option("path", path).saveAsTable(self._pending(name))
-        self.written.append(name)
+        self.written[name] = path
+        self.plain[name] = bucket_by is None and partition_by is None
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.table(self._pending(name))
@@ -90,13 +115,19 @@ class NewVersions:
     def publish(self, *names: str) -> None:
         """Let the given versions (by default all that were written) take the place of the earlier ones."""
         for name in names or tuple(self.written):
-            self.spark.sql(f"DROP TABLE IF EXISTS `{self.database}`.`{name}`")
-            self.spark.sql(f"ALTER TABLE {self._pending(name)} RENAME TO `{self.database}`.`{name}`")
-
-    def forget(self, *names: str) -> None:
-        """Unregister versions that won't be published."""
+            target = f"`{self.database}`.`{name}`"
+            if self.plain[name]:
+                point_table(self.spark, target, self.written[name])
+                self.spark.sql(f"DROP TABLE {self._pending(name)}")
+            else:
+                self.spark.sql(f"DROP TABLE IF EXISTS {target}")
+                self.spark.sql(f"ALTER TABLE {self._pending(name)} RENAME TO {target}")
+
+    def discard(self, *names: str) -> None:
+        """Remove versions that won't be published, with their files."""
         for name in names:
             self.spark.sql(f"DROP TABLE IF EXISTS {self._pending(name)}")
+            remove_folder(self.spark, self.written[name])
 
 
 def replace_table(df: DataFrame, database: str, name: str, bucket_by: tuple[str, int] | None = None) -> str:

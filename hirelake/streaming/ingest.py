@@ -44,8 +44,8 @@ def _committed(spark: SparkSession, path: str) -> bool:
     return success.getFileSystem(spark._jsc.hadoopConfiguration()).exists(success)
 
 
-def write_once(df: DataFrame, path: str, stateful: bool = False) -> None:
-    """Write a micro-batch output folder unless an earlier attempt of the same batch committed it.
+def write_once(df: DataFrame, path: str, stateful: bool = False) -> bool:
+    """Write a micro-batch output folder unless an earlier attempt of the same batch committed it; say if it was written.
 
     A replayed batch reads the same files and so would write the same rows:
     a committed folder is kept as it is. Otherwise the folder can only hold
@@ -55,8 +55,10 @@ def write_once(df: DataFrame, path: str, stateful: bool = False) -> None:
     """
     if not _committed(df.sparkSession, path):
         df.write.mode("overwrite").parquet(path)
-    elif stateful:
+        return True
+    if stateful:
         df.write.format("noop").mode("overwrite").save()
+    return False
 
 
 def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool, name: str) -> StreamingQuery:
@@ -98,7 +100,7 @@ def start_json_ingest(spark: SparkSession, source_dir: str, table_path: str, qua
 
 def start_headcount_latest(spark: SparkSession, source_dir: str, table_path: str, checkpoint: str,
                            available_now: bool = True, max_files: int | None = None,
-                           compact_every: int = 20) -> StreamingQuery:
+                           compact_every: int = 20, view: str | None = None) -> StreamingQuery:
     """Keep each company's latest snapshot as headcount CSV files arrive (upsert by company).
 
     Each micro-batch writes only its own per-company maxima of
@@ -108,7 +110,9 @@ def start_headcount_latest(spark: SparkSession, source_dir: str, table_path: str
     later deltas by the same maximum, so a late, older snapshot never replaces
     a newer one, repeats change nothing, and a micro-batch costs its own rows,
     not the whole table. Every output is a pure function of committed inputs,
-    so a replayed batch rewrites the same folders.
+    so a replayed batch rewrites the same folders. ``view`` names a catalog view
+    with one row per company; each batch lets it read the folders that count, in
+    one catalog call.
     """
 
     def handle(files: DataFrame, batch_id: int) -> None:
@@ -116,6 +120,8 @@ def start_headcount_latest(spark: SparkSession, source_dir: str, table_path: str
         write_once(latest_headcount_per_company(rows), _batch_path(table_path, batch_id))
         if (batch_id + 1) % compact_every == 0:
             write_once(read_headcount_state(spark, table_path, upto=batch_id), _base_path(table_path, batch_id))
+        if view:
+            show_headcount_state(spark, table_path, view)
 
     return _run(_file_stream(spark, source_dir, max_files), handle, checkpoint, available_now, "headcount_latest")
 
@@ -124,18 +130,30 @@ def _base_path(table_path: str, batch_id: int) -> str:
     return f"{table_path.rstrip('/')}/base={batch_id:012d}"
 
 
-def read_headcount_state(spark: SparkSession, table_path: str, upto: int | None = None) -> DataFrame:
-    """Latest snapshot per company: the newest base merged with the deltas written after it."""
+def _state_folders(spark: SparkSession, table_path: str, upto: int | None = None) -> list[str]:
+    """The newest base and the deltas written after it."""
     bases = [v for v in _committed_versions(spark, table_path, "base") if upto is None or v <= upto]
     since = bases[-1] if bases else -1
     deltas = [v for v in _committed_versions(spark, table_path)
               if v > since and (upto is None or v <= upto)]
-    paths = ([_base_path(table_path, since)] if bases else []) + [_batch_path(table_path, v) for v in deltas]
+    return ([_base_path(table_path, since)] if bases else []) + [_batch_path(table_path, v) for v in deltas]
+
+
+def read_headcount_state(spark: SparkSession, table_path: str, upto: int | None = None) -> DataFrame:
+    """Latest snapshot per company: the newest base merged with the deltas written after it."""
+    paths = _state_folders(spark, table_path, upto)
     if not paths:
         return spark.createDataFrame([], schemas.EMPLOYEE_COUNTS)
     return latest_headcount_per_company(spark.read.schema(schemas.EMPLOYEE_COUNTS).parquet(*paths))
 
 
+def show_headcount_state(spark: SparkSession, table_path: str, view: str) -> None:
+    """Let the catalog view ``view`` return what ``read_headcount_state`` does."""
+    rows = " UNION ALL ".join(f"SELECT company_id, time_recorded, employee_count, follower_count FROM parquet.`{p}`" for p in _state_folders(spark, table_path))
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT company_id, latest.* FROM (SELECT company_id, "
+              f"max(struct(time_recorded, employee_count, follower_count)) AS latest FROM ({rows}) GROUP BY company_id)")
+
+
 def _committed_versions(spark: SparkSession, table_path: str, prefix: str = "batch") -> list[int]:
     jvm = spark._jvm
     path = jvm.org.apache.hadoop.fs.Path(table_path)

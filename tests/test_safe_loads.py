@@ -68,3 +68,13 @@ def test_a_failed_write_keeps_the_stored_table(spark):
     with pytest.raises(Exception):
         tables.stored_as(spark.range(3).selectExpr("raise_error('made to fail') n"), "safe_loads", "numbers")
     assert spark.table("safe_loads.numbers").count() == 3
+
+
+def test_a_table_switches_to_its_new_version_in_place(spark):
+    """Readers that began with the earlier version finish with it; other columns replace the table."""
+    first = tables.stored_as(spark.range(3).toDF("n"), "safe_loads", "versions")
+    second = tables.stored_as(spark.range(5).toDF("n"), "safe_loads", "versions")
+    assert (first.count(), second.count(), spark.table("safe_loads.versions").count()) == (3, 5, 5)
+    third = tables.stored_as(spark.createDataFrame([("it's",)], "word string"), "safe_loads", "versions")
+    assert third.first().word == spark.table("safe_loads.versions").first().word == "it's"
+    assert not [t.name for t in spark.catalog.listTables("safe_loads") if "__" in t.name]

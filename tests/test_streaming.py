@@ -59,7 +59,9 @@ def test_headcount_latest_ignores_late_rows(spark):
     deliveries.append(("f4.csv", "c3,1,1,50\nc1,13,6,200\n"))
     for name, body in deliveries:
         _write(src, name, header + body)
-        ingest.start_headcount_latest(spark, src, table, ck, compact_every=2).awaitTermination()
+        ingest.start_headcount_latest(spark, src, table, ck, compact_every=2, view="default.latest_headcounts").awaitTermination()
+        shown = spark.table("default.latest_headcounts")
+        assert _multiset(shown) == _multiset(ingest.read_headcount_state(spark, table)) and shown.count() == (3 if name == "f4.csv" else 2)
         if name == "f3.csv":
             _drop_last_commit(ck)
             ingest.start_headcount_latest(spark, src, table, ck, compact_every=2).awaitTermination()
@@ -90,10 +92,23 @@ def test_running_counts_survive_restarts(spark):
     postings.repartition(3).write.parquet(f"{root}/staged")
     parts = sorted(p for p in os.listdir(f"{root}/staged") if p.endswith(".parquet"))
     os.makedirs(src)
-    for p in parts:
+    table = "default.running_work_types"
+    start = lambda: counts.start_work_type_counts(spark, src, res, ck, max_files=1, view=table).awaitTermination()
+    for i, p in enumerate(parts):
         os.link(f"{root}/staged/{p}", f"{src}/{p}")
-        counts.start_work_type_counts(spark, src, res, ck).awaitTermination()
+        start()
+        seen = spark.read.parquet(*[f"{root}/staged/{x}" for x in parts[:i + 1]])
+        assert _multiset(spark.table(table)) == _multiset(kpis.kpi_postings_by_work_type(seen))
     _drop_last_commit(ck)
-    counts.start_work_type_counts(spark, src, res, ck).awaitTermination()
-    got = ingest.read_latest_version(spark, res)
-    assert _multiset(got) == _multiset(kpis.kpi_postings_by_work_type(postings))
+    start()
+    want = _multiset(kpis.kpi_postings_by_work_type(postings))
+    assert _multiset(ingest.read_latest_version(spark, res)) == _multiset(spark.table(table)) == want
+
+    before = spark.table(table)
+    for i in range(4):  # four more batches in one run, which removes all but its last two versions
+        os.link(f"{root}/staged/{parts[0]}", f"{src}/again{i}.parquet")
+    start()
+    assert before.count() == spark.table(table).count()
+    total = postings.count() + 4 * spark.read.parquet(f"{root}/staged/{parts[0]}").count()
+    assert sum(r.cnt for r in spark.table(table).collect()) == total
+    assert len([n for n in os.listdir(res) if n.startswith("batch=")]) == len(parts) + 2
