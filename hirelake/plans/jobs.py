@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from hirelake import schemas
 from hirelake.operators.pairs import industries_frame
-from hirelake.plans import (appends, columns, company_names, filter_cube, headcounts, kpis, profiles, quality, rebuild, relations, reports,
-                            salaries, sql)
+from hirelake.plans import (appends, columns, company_names, filter_cube, headcounts, kpis, links, open_postings, pages, profiles, quality,
+                            rebuild, relations, reports, salaries, sql)
 from hirelake.sources import audit, csv_loaders, exports, json_docs
 from hirelake.sources.tables import CatalogTables, TableSet, stored_as
 
@@ -122,6 +122,22 @@ def company_name_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return company_names.company_name_suggestions(t["job_postings"], t["companies"])
 
 
+def posting_company_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return links.posting_company_links(t["job_postings"], t["companies"])
+
+
+def open_postings_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return open_postings.open_postings_by_day(t["job_postings"], t["job_industries"])
+
+
+def posting_page_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the postings list in order, and where each page of 50 begins; ``pages.read_page`` then opens any page."""
+    order = ["job_id", "title", "company_name", "listed_time"]
+    return pages.store_pages(_t(spark, tables_dir)["job_postings"].select(order), order, rebuild.DEFAULT_DATABASE, "postings_list")
+
+
 def salary_estimates(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return salaries.salary_estimates(t["job_postings"], t["job_industries"])

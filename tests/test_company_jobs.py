@@ -1,5 +1,6 @@
 """Jobs that match postings to companies, industries and salaries, compared with plain Python over the same rows."""
 
+import datetime
 import math
 import os
 from collections import Counter, defaultdict
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hirelake.operators.asof import latest_state
-from hirelake.plans import company_names, filter_cube, headcounts, jobs, kpis, relations, salaries
+from hirelake.plans import company_names, filter_cube, headcounts, jobs, kpis, links, open_postings, pages, relations, salaries
 from hirelake.sources.tables import TableSet
 from tests.conftest import data_root
 
@@ -167,3 +168,66 @@ def test_salaries_learn_what_groups_pay(spark):
         assert math.isclose(r.estimated_salary, pay[r.title, r.formatted_experience_level], rel_tol=0.25)
     alone = salaries.salary_estimates(postings.limit(1).withColumn("max_salary", F.lit(5.0)), none).first()
     assert alone.known_salary == 60 and math.isclose(alone.estimated_salary, salaries.UNKNOWN)
+
+
+def test_posting_company_links(tables):
+    records = defaultdict(lambda: defaultdict(set))
+    for r in tables["companies"].where("name is not null and company_id is not null").collect():
+        records[norm(r.name)][r.company_id].add((norm(r.city), norm(r.state)))
+    want = Counter()
+    for r in tables["job_postings"].collect():
+        city, comma, state = (r.location or "").rpartition(",")
+        fits = {}
+        for company, places in records.get(norm(r.company_name), {}).items():
+            in_state = {p[0] for p in places if comma and p[1] == norm(state)}
+            fits[company] = 2 if norm(city) in in_state else int(bool(in_state))
+        best = min(fits, key=lambda c: (-fits[c], c), default=None)
+        want[r.job_id, r.company_name, r.location, len(fits), best, fits.get(best)] += 1
+    got = links.posting_company_links(tables["job_postings"], tables["companies"]).collect()
+    assert Counter(map(tuple, got)) == want and len({key[5] for key in want}) > 2
+
+
+def day(text):
+    whole = (text or "").partition(".")[0]
+    return datetime.date(1970, 1, 1) + datetime.timedelta(int(whole) // 86_400_000) if whole.isdigit() else None
+
+
+def test_open_postings_by_day(tables):
+    rows = defaultdict(list)
+    for r in tables["job_industries"].where("job_id is not null").collect():
+        rows[r.job_id].append(r.industry_id)
+    changes = defaultdict(lambda: [0, 0])
+    for r in tables["job_postings"].collect():
+        opens, ends = day(r.listed_time), min(filter(None, (day(r.closed_time), day(r.expiry))), default=None)
+        for industry in rows.get(r.job_id, []) if opens else []:
+            changes[industry, opens][0] += 1
+            if ends:
+                changes[industry, max(opens, ends)][1] += 1
+    want, running = set(), Counter()
+    for (industry, on), (opened, ended) in sorted(changes.items(), key=lambda c: (c[0][0] or "", c[0][1])):
+        running[industry] += opened - ended
+        want.add((industry, on, opened, ended, running[industry]))
+    got = open_postings.open_postings_by_day(tables["job_postings"], tables["job_industries"]).collect()
+    assert len(got) == len(want) and set(map(tuple, got)) == want
+
+
+def test_pages_tile_the_ordered_list(spark, monkeypatch):
+    monkeypatch.setattr(pages, "FOLDER", 70)
+    order = ["a", "b"]
+    rows = [(x, y) for x in [None, "", "a", "B", "é", "b"] for y in [None, 1, 1, 1, 2]] * 3 + [("same", 0)] * 90
+    df = spark.createDataFrame(rows, "a string, b int").repartition(5)
+    directory = pages.store_pages(df, order, "page_test", "things", size=25).orderBy("page").collect()
+    want = sorted(rows, key=lambda r: tuple((v is None, v if v is not None else 0) for v in r))
+    assert [tuple(r) for r in directory] == [(p, 25 * p + 1, min(25, len(rows) - 25 * p), *want[25 * p]) for p in range(8)]
+    for p in range(9):
+        assert [tuple(r) for r in pages.read_page(spark, "page_test", "things", p).collect()] == [(*r, i) for i, r in enumerate(want[25 * p:25 * p + 25], 25 * p + 1)]
+    assert pages.store_pages(df.limit(0), order, "page_test", "things").count() == 0 == pages.read_page(spark, "page_test", "things", 0).count()
+
+
+def test_page_directory_agrees_with_paging(spark):
+    base = os.path.join(data_root(), "odd")
+    directory = {r.page: r for r in jobs.posting_page_directory(spark, base).collect()}
+    assert sum(r["rows"] for r in directory.values()) == spark.read.parquet(f"{base}/job_postings.parquet").count()
+    page = jobs.paginate_postings(spark, base).orderBy("position").collect()
+    assert tuple(page[0]) == tuple(directory[3])[1:2] + tuple(directory[3])[3:]
+    assert [tuple(r)[:4] for r in pages.read_page(spark, "hirelake", "postings_list", 3).collect()] == [tuple(r)[1:] for r in page]
