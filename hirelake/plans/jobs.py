@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from hirelake import schemas
 from hirelake.operators.pairs import industries_frame
-from hirelake.plans import (appends, columns, company_names, filter_cube, headcounts, kpis, links, open_postings, pages, profiles, quality,
-                            rebuild, relations, reports, salaries, sql)
+from hirelake.plans import (appends, columns, company_names, filter_cube, headcounts, kpis, links, merges, open_postings, pages, profiles,
+                            quality, rebuild, relations, reports, salaries, search, sql)
 from hirelake.sources import audit, csv_loaders, exports, json_docs
 from hirelake.sources.tables import CatalogTables, TableSet, stored_as
 
@@ -138,6 +138,16 @@ def posting_page_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pages.store_pages(_t(spark, tables_dir)["job_postings"].select(order), order, rebuild.DEFAULT_DATABASE, "postings_list")
 
 
+#: Searches that show what the index finds, one of them with accents.
+SEARCHES = ("registered nurse night shift", "data engineer", "ingénieur logiciel")
+
+
+def search_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store a word index of all postings and answer ``SEARCHES`` from it."""
+    search.store_index(_t(spark, tables_dir)["job_postings"], rebuild.DEFAULT_DATABASE)
+    return search.search(spark, list(SEARCHES), rebuild.DEFAULT_DATABASE)
+
+
 def salary_estimates(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return salaries.salary_estimates(t["job_postings"], t["job_industries"])
@@ -394,6 +404,11 @@ def relation_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return relations.relation_audit({name: t[name] for name in names} | {"industries": industries_frame(spark)})
 
 
+def merge_posting_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current postings after merging every posting export, one row per posting id."""
+    return merges.merge_each_file(_exports(spark, tables_dir)[0])
+
+
 def append_export_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Add the export files to empty tables one at a time; what each load did, and the rows its table then held.
 
