@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 from itertools import groupby
 
 import numpy as np
@@ -43,8 +44,10 @@ class NearDuplicates:
 _SLOTS, _BLOCK = 1 << 20, 1 << 12
 #: Texts of a band that one block holds, about.
 _TEXTS = 256
-#: Entries of the tables of random draws.
-_DRAWS = 1 << 16
+#: Entries of the tables of random draws, few enough for a processor's nearest cache.
+_DRAWS = 1 << 12
+#: Shingles that are sampled at once, for the same reason; those of one text stay together.
+_SHINGLES = 1 << 16
 
 
 def shingles(words: W.Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -116,10 +119,11 @@ def slot_weights(n: int, frequencies: np.ndarray, least: float) -> np.ndarray:
     return np.clip(np.log((n + 1) / np.maximum(frequencies, 1)) / ordinary, least, 1).astype(np.float32)
 
 
+@cache
 def _draws() -> tuple[np.ndarray, np.ndarray]:
-    rng = np.random.Generator(np.random.PCG64(20))
-    gamma = rng.gamma(2, 1, _DRAWS)
-    return gamma.astype(np.float32), np.log(rng.gamma(2, 1, _DRAWS)).astype(np.float32)
+    """Values of a gamma(2, 1) variable at even steps of probability, and of its logarithm, each the mean of its step."""
+    steps = np.sort(np.random.Generator(np.random.PCG64(20)).gamma(2, 1, (_DRAWS * 256))).reshape(_DRAWS, 256)
+    return steps.mean(axis=1).astype(np.float32), np.log(steps).mean(axis=1).astype(np.float32)
 
 
 def samples(owner: np.ndarray, hashes: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
@@ -131,20 +135,31 @@ def samples(owner: np.ndarray, hashes: np.ndarray, weights: np.ndarray, count: i
     """
     gamma, log_gamma = _draws()
     first = np.flatnonzero(np.diff(owner, prepend=-1))
-    group = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(owner))))
-    log_w = np.log(weights).astype(np.float32)
+    ends = np.append(first, len(owner))
     found = np.empty((len(first), count), np.uint64)
-    low = np.uint64(_DRAWS - 1)
-    for k in range(count):
-        bits = W.mix(hashes, 100 + k)
-        r = gamma[bits & low]
-        b = ((bits >> np.uint64(32)) & np.uint64(0xFFFFFF)).astype(np.float32) / np.float32(1 << 24)
-        t = np.floor(log_w / r + b)
-        a = log_gamma[(bits >> np.uint64(16)) & low] - r * (t - b + 1)
-        least = np.minimum.reduceat(a, first)
-        at = np.flatnonzero(a == least[group])
-        at = at[np.diff(group[at], prepend=-1) > 0]
-        found[:, k] = W.mix(hashes[at] ^ t[at].astype(np.int64).astype(np.uint64), k)
+    low, i = np.uint32(_DRAWS - 1), 0
+    while i < len(first):
+        j = max(i + 1, int(np.searchsorted(ends, ends[i] + _SHINGLES, "right")) - 1)
+        mine, starts, sizes = hashes[ends[i]:ends[j]], first[i:j] - ends[i], np.diff(ends[i:j + 1])
+        # Most shingles weigh 1, for which t is 0.
+        other = np.flatnonzero(weights[ends[i]:ends[j]] != 1)
+        log_w = np.log(weights[ends[i]:ends[j]][other]).astype(np.float32)
+        t = np.zeros(len(mine), np.int64)
+        for k in range(count):
+            if k % 2 == 0:  # 32 bits are enough for the three draws of a sample
+                halves = W.mix(mine, 100 + k).view(np.uint32).reshape(-1, 2)
+            bits = halves[:, k % 2]
+            r, a = gamma.take(bits & low), log_gamma.take((bits >> np.uint32(12)) & low)
+            b = (bits >> np.uint32(24)).astype(np.float32) / np.float32(256)
+            steps = np.floor(log_w / r[other] + b[other])
+            b -= 1
+            b[other] -= steps
+            a += r * b
+            at = np.flatnonzero(a == np.repeat(np.minimum.reduceat(a, starts), sizes))
+            at = at[np.searchsorted(at, starts)]
+            t[other] = steps.astype(np.int64)
+            found[i:j, k] = W.mix(mine[at] ^ t[at].astype(np.uint64), k)
+        i = j
     return found
 
 
