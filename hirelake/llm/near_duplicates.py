@@ -42,6 +42,8 @@ class NearDuplicates:
 
 #: Document frequencies are counted per slot of a fixed-size table, in blocks of this many slots.
 _SLOTS, _BLOCK = 1 << 20, 1 << 12
+#: How often the texts of a band are compared with a centre before the rest are compared with each other.
+_CENTRES = 2
 #: Texts of a band that one block holds, about.
 _TEXTS = 256
 #: Entries of the tables of random draws, few enough for a processor's nearest cache.
@@ -269,10 +271,10 @@ def duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     Exact copies are compared once. In every band the texts are compared with its centre, the text
     that shares most bands with others; among copies of one original that is the original or the
-    copy nearest to it. The texts that are not similar to the centre are compared with a centre
-    of their own, and so on until no comparison links anything. That joins most copies at a cost in
-    proportion to a band's size. Texts of a band that are then still in different classes are all
-    compared with each other, so no two similar texts that share a band stay apart.
+    copy nearest to it. The texts that are then not in the centre's class are compared with a centre
+    of their own. That joins most copies at a cost in proportion to a band's size. Texts of a band
+    that are then still in different classes are all compared with each other, so no two similar
+    texts that share a band stay apart.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -285,7 +287,8 @@ def duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     candidates = left.select("band", "node")
     some = saved(texts.join(left.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.first("text").alias("text")))
     tried = links = spark.createDataFrame([], "a binary, b binary")
-    while True:
+    groups = spark.createDataFrame([], "node binary, root binary")
+    for _ in range(_CENTRES):
         centres = left.groupBy("band").agg(F.max(F.struct("shared", "node")).alias("c"), F.count("*").alias("n")).where("n > 1")
         left = left.join(centres.select("band", F.col("c.node").alias("b")), "band").where("node <> b").withColumnRenamed("node", "a")
         left = saved_compactly(left)
@@ -294,8 +297,10 @@ def duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         if found.isEmpty():
             break
         tried, links = tried.unionAll(pairs), links.unionAll(found)
-        left = left.join(links, ["a", "b"], "left_anti").select("band", F.col("a").alias("node"), "shared")
-    groups = components(links)
+        groups = components(links)
+        of = lambda end: groups.select(F.col("node").alias(end), F.col("root").alias(f"root_{end}"))
+        apart = F.coalesce("root_a", "a") != F.coalesce("root_b", "b")
+        left = left.join(of("a"), "a", "left").join(of("b"), "b", "left").where(apart).select("band", F.col("a").alias("node"), "shared")
     members = candidates.join(groups, "node", "left").select("band", "node", F.coalesce("root", "node").alias("root"))
     late = saved_compactly(_links_between(members, some, slots, options))
     if not late.isEmpty():
