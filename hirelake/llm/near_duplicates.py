@@ -67,7 +67,11 @@ def shingles(words: W.Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     if len(short):
         few = np.array([W.windows(words.hash[words.first[i]:words.first[i + 1]], int(lengths[i]))[0] for i in short], np.uint64)
         here, hashes = np.concatenate([here, short]), np.concatenate([hashes, few])
-    order = np.lexsort((hashes, here))
+    # Text and first bits of the hash in one number sort much faster than two columns, and nearly always suffice.
+    bits = np.uint64(len(lengths).bit_length())
+    order = np.argsort((here.astype(np.uint64) << (np.uint64(64) - bits)) | (hashes >> bits))
+    if ((np.diff(here[order]) == 0) & (hashes[order][1:] < hashes[order][:-1])).any():
+        order = np.lexsort((hashes, here))
     here, hashes = here[order], hashes[order]
     new = np.ones(len(here), bool)
     new[1:] = (here[1:] != here[:-1]) | (hashes[1:] != hashes[:-1])
