@@ -48,6 +48,8 @@ _CENTRES = 2
 _TEXTS = 256
 #: Entries of the tables of random draws, few enough for a processor's nearest cache.
 _DRAWS = 1 << 12
+#: Sets the salts of samples far apart, so that evenly spaced hashes don't share draws either.
+_APART = 0x5851F42D4C957F2D
 #: Shingles that are sampled at once, for the same reason; those of one text stay together.
 _SHINGLES = 1 << 16
 
@@ -153,7 +155,7 @@ def samples(owner: np.ndarray, hashes: np.ndarray, weights: np.ndarray, count: i
         t = np.zeros(len(mine), np.int64)
         for k in range(count):
             if k % 2 == 0:  # 32 bits are enough for the three draws of a sample
-                halves = W.mix(mine, 100 + k).view(np.uint32).reshape(-1, 2)
+                halves = W.mix(mine, _APART * (k + 1)).view(np.uint32).reshape(-1, 2)
             bits = halves[:, k % 2]
             r, a = gamma.take(bits & low), log_gamma.take((bits >> np.uint32(12)) & low)
             b = (bits >> np.uint32(24)).astype(np.float32) / np.float32(256)
