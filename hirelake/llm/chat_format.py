@@ -12,7 +12,6 @@ import hashlib
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from os.path import commonprefix
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F, types as T
@@ -40,67 +39,91 @@ def marked_turns(turns: Turns) -> str:
 class ChatFormat:
     """``render`` gets escaped turns. Roles in ``trained`` are under the loss mask.
 
-    Up to ``memory`` opening and ``memory`` latest turns are rendered together with each new one. A
-    longer conversation is thus never held or rendered whole, and its cost grows with its length; a
-    template may look back no further than that.
+    Every turn is rendered together with all turns before it, since a template may number turns or
+    look back any distance; the cost then grows with the square of a conversation's length, and a task
+    holds a conversation. For a template that renders each turn by no more than the ``looks_back``
+    turns before it, only these are rendered and held.
     """
 
-    render: Callable[[Turns], str] = marked_turns
+    render: Callable[[Turns], str]
     trained: tuple[str, ...] = ("assistant",)
-    memory: int = 8
+    looks_back: int | None = None
 
 
-def text_place(turn: str, without: str, text: str) -> int:
-    """Where ``text`` lies in a rendered turn, given the same turn rendered without text; -1 if nowhere."""
-    at = turn.find(text)
-    while at >= 0 and turn[:at] + turn[at + len(text):] != without:
-        at = turn.find(text, at + 1)
-    return at
+#: The default template renders each turn by itself; the turn before it shows where a new one begins.
+MARKED_TURNS = ChatFormat(marked_turns, looks_back=1)
 
 
-def render_turn(before: Turns, role: str, text: str, form: ChatFormat) -> tuple[str, int, bool]:
-    """What one more turn adds to the output, where its text lies in that, and whether history changed."""
-    earlier = form.render(before)
-    now, bare = form.render([*before, (role, text)]), form.render([*before, (role, "")])
-    kept = len(commonprefix([earlier, now]))
-    return now[kept:], text_place(now[kept:], bare[kept:], text), kept < len(earlier)
+def shared_length(a: str, b: str) -> int:
+    """The length of the longest common beginning."""
+    low, high = 0, min(len(a), len(b))
+    if a[:high] == b[:high]:
+        return high
+    while low < high:
+        middle = (low + high + 1) // 2
+        if a[low:middle] == b[low:middle]:
+            low = middle
+        else:
+            high = middle - 1
+    return low
+
+
+def text_place(turn: str, without: str, text: str) -> tuple[int, int] | None:
+    """From where to where ``text`` lies in a rendered turn, given the same turn rendered without text.
+
+    Templates may trim a text; None if it can't be found either way.
+    """
+    for shown in (text, text.strip()):
+        at = turn.find(shown) if len(turn) - len(without) == len(shown) else -1
+        while at >= 0:
+            if turn.startswith(without[:at]) and turn.endswith(without[at:]):
+                return at, at + len(shown)
+            at = turn.find(shown, at + 1)
+    return None
 
 
 FORMATTED = T.StructType([
     T.StructField("turn_no", T.LongType()), T.StructField("role", T.StringType()), T.StructField("start", T.LongType()), T.StructField("formatted", T.StringType()),
-    T.StructField("loss_start", T.LongType()), T.StructField("loss_end", T.LongType()), T.StructField("rewrites", T.BooleanType())])
+    T.StructField("loss_start", T.LongType()), T.StructField("loss_end", T.LongType()), T.StructField("rewrites", T.BooleanType()),
+    T.StructField("unplaced", T.BooleanType())])
 
 
 def format_conversations(turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "turn", role_col: str = "role",
-                         text_col: str = "text", form: ChatFormat = ChatFormat()) -> DataFrame:
-    """The rendered turns: (conversation, turn_no, role, start, formatted, loss_start, loss_end, rewrites).
-
-    The ``formatted`` strings of a conversation, in order of ``turn_no``, are its formatted text;
-    ``start`` is a turn's position in it. The mask covers ``loss_start`` to ``loss_end``, both null
-    for turns that aren't trained on. ``rewrites`` marks turns at which the template changed earlier
-    output. Turns go by ``turn_col``, nulls first, then by role and text; null roles and texts count
-    as empty, and a null conversation id is a conversation. Rows are partitioned by conversation and
-    sorted, and each task passes through them without gathering a conversation.
+                         text_col: str = "text", form: ChatFormat = MARKED_TURNS) -> DataFrame:
+    """The rendered turns: (conversation, turn_no, role, start, formatted, loss_start, loss_end, rewrites, unplaced).
+
+    Up to a turn, the formatted text of a conversation is what it was before that turn, up to
+    ``start``, and then ``formatted``. The mask covers ``loss_start`` to ``loss_end``, both null for
+    turns that aren't trained on. ``rewrites`` marks turns at which the template changed earlier
+    output, ``unplaced`` those to train on whose text isn't to be found in the output. Turns go by
+    ``turn_col``, nulls first, then by role and text; null roles and texts count as empty, and a null
+    conversation id is a conversation. Rows are partitioned by conversation and sorted, and each task
+    passes through them, holding only the turns that the template looks back at.
     """
     schema = T.StructType([T.StructField(conv_col, turns.schema[conv_col].dataType), *FORMATTED])
-    kinds = [pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.bool_()]
+    kinds = [pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.bool_(), pa.bool_()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, number, at, opening, latest = None, 0, 0, [], []
+        current, number, length, before, earlier = None, 0, 0, [], ""
         for batch in batches:
             out = []
             for conv, role, text in zip(*(batch.column(i).to_pylist() for i in (0, 2, 3))):
                 if (conv,) != current:
-                    current, number, at, opening, latest = (conv,), 0, 0, [], []
+                    current, number, length, before, earlier = (conv,), 0, 0, [], ""
                 turn = (escape(role), escape(text))
-                piece, place, rewrites = render_turn(opening + latest, *turn, form)
-                trained = role in form.trained and place >= 0
-                out.append((number, role, at, piece, at + place if trained else None, at + place + len(turn[1]) if trained else None, rewrites))
-                number, at = number + 1, at + len(piece)
-                if len(opening) < form.memory:
-                    opening.append(turn)
-                else:
-                    latest = [*latest, turn][-form.memory:]
+                now = form.render([*before, turn])
+                kept = shared_length(earlier, now)
+                start, piece, place = length - len(earlier) + kept, now[kept:], None
+                if role in form.trained:
+                    bare = form.render([*before, (turn[0], "")])
+                    place = text_place(piece, bare[kept:], turn[1])
+                low, high = (start + place[0], start + place[1]) if place else (None, None)
+                out.append((number, role, start, piece, low, high, kept < len(earlier), role in form.trained and not place))
+                number, length, earlier = number + 1, start + len(piece), now
+                before.append(turn)
+                if form.looks_back is not None and len(before) > form.looks_back:
+                    del before[0]
+                    earlier = form.render(before)
             columns = list(zip(*out)) or [()] * len(kinds)
             yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, columns, kinds)], schema.names)
 

@@ -31,10 +31,38 @@ def test_templates_that_rewrite_history_are_detected(spark):
         return "".join(f"[{r}]{t if i == len(turns) - 1 else '...'}\n" for i, (r, t) in enumerate(turns))
 
     turns = spark.createDataFrame([(1, i, "assistant", f"text {i}") for i in range(3)], "conv_id long, turn long, role string, text string")
-    rows = C.format_conversations(turns, form=C.ChatFormat(render=last_only)).collect()
+    rows = C.format_conversations(turns, form=C.ChatFormat(last_only)).collect()
     assert [r.rewrites for r in rows] == [False, True, True]
 
 
+def formatted_by(spark, render, texts):
+    """The turns, and the formatted text after each of them, as put together from the result."""
+    turns = spark.createDataFrame([(1, i, "assistant", text) for i, text in enumerate(texts)], "conv_id long, turn long, role string, text string")
+    rows, whole = sorted(C.format_conversations(turns, form=C.ChatFormat(render)).collect(), key=lambda r: r.turn_no), [""]
+    for r in rows:
+        whole.append(whole[-1][:r.start] + r.formatted)
+    return rows, whole[1:]
+
+
+def test_templates_may_look_back_any_distance(spark):
+    texts = [f"text {i}" for i in range(40)]
+    templates = {
+        "numbers": lambda turns: "".join(f"[{i}:{t}]" for i, (_, t) in enumerate(turns)),
+        "first turn again": lambda turns: "".join(f"<{t}|{turns[0][1]}>" for _, t in turns),
+        "total at the front": lambda turns: f"{len(turns)} turns: " + "".join(t for _, t in turns)}
+    for name, render in templates.items():
+        rows, whole = formatted_by(spark, render, texts)
+        assert whole == [render([("assistant", t) for t in texts[:n + 1]]) for n in range(40)], name
+        assert any(r.rewrites for r in rows) == (name == "total at the front")
+
+
+def test_trimmed_texts_are_masked_and_lost_ones_reported(spark):
+    rows, whole = formatted_by(spark, lambda turns: "".join(f"<{t.strip()}>" for _, t in turns), ["  a b\n", "c", " "])
+    assert [whole[-1][r.loss_start:r.loss_end] for r in rows] == ["a b", "c", ""] and not any(r.unplaced for r in rows)
+    rows, _ = formatted_by(spark, lambda turns: "".join(f"<{t.upper()}>" for _, t in turns), ["a", "B"])
+    assert [(r.unplaced, r.loss_start) for r in rows] == [(True, None), (False, 4)]
+
+
 def test_no_rows(spark):
     turns = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
     assert C.conversation_digests(C.format_conversations(turns)).count() == 0
