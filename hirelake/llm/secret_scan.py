@@ -7,6 +7,7 @@ from documentation, one that stays with its owner looks live. Only built-in Spar
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, functions as F
@@ -39,6 +40,27 @@ FURTHER_PATTERNS = (
 )
 
 
+#: Entries that a running total passes at a time, and characters per piece of a text to be cut.
+_STEP, _PIECE = 64, 4096
+
+
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out once however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For each entry of an array of counts, all entries before it combined, starting from 0.
+
+    Entries are combined in steps first, so a long array isn't passed once for each of its entries.
+    """
+    fold = lambda part: F.aggregate(part, F.lit(0), combine)
+    steps = F.transform(F.sequence(F.lit(0), F.floor(F.size(numbers) / _STEP).cast("int")), lambda i: F.slice(numbers, i * _STEP + 1, _STEP))
+    within = lambda step, before: F.transform(step, lambda x, i: combine(before, fold(F.slice(step, 1, i))))
+    return bound(steps, lambda parts: bound(F.transform(parts, fold), lambda totals: F.flatten(
+        F.transform(parts, lambda step, i: bound(fold(F.slice(totals, 1, i)), lambda before: within(step, before))))))
+
+
 def spans(text: Column, pattern: Pattern) -> Column:
     """Leftmost non-overlapping matches as structs (start, kind, end, value), in code points.
 
@@ -47,15 +69,27 @@ def spans(text: Column, pattern: Pattern) -> Column:
     """
     regex = F.lit(pattern.regex)
     whole, value = F.regexp_extract_all(text, regex, F.lit(0)), F.regexp_extract_all(text, regex, F.lit(pattern.group))
-    steps = F.zip_with(F.split(text, pattern.regex), whole, lambda gap, hit: F.struct(F.length(gap).alias("gap"), F.length(hit).alias("hit")))
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("found"))
-    placed = F.aggregate(steps, begin, lambda have, step: F.when(step["hit"].isNull(), have).otherwise(F.struct(
-        (have["at"] + step["gap"] + step["hit"]).alias("at"),
-        F.array_append(have["found"], F.struct((have["at"] + step["gap"]).alias("start"), (have["at"] + step["gap"] + step["hit"]).alias("end"))).alias("found"))))
-    every = F.zip_with(placed["found"], value, lambda at, v: F.struct(
-        at["start"].alias("start"), F.lit(pattern.kind).alias("kind"), at["end"].alias("end"), v.alias("value")))
+    hits = F.zip_with(whole, value, lambda hit, v: F.struct(F.length(hit).alias("length"), v.alias("value")))
+    steps = F.filter(F.zip_with(F.split(text, pattern.regex), hits, lambda gap, hit: F.struct(F.length(gap).alias("gap"), hit.alias("hit"))), lambda x: x["hit"].isNotNull())
+    placed = lambda steps: F.zip_with(steps, bound(F.transform(steps, lambda x: x["gap"] + x["hit"]["length"]), lambda n: running(n, lambda a, b: a + b)), lambda x, at: F.struct(
+        (at + x["gap"]).alias("start"), F.lit(pattern.kind).alias("kind"), (at + x["gap"] + x["hit"]["length"]).alias("end"), x["hit"]["value"].alias("value")))
     none = F.array().cast("array<struct<start:int,kind:string,end:int,value:string>>")
-    return F.when(F.regexp_like(text, regex), F.filter(every, lambda x: F.length(x["value"]) >= pattern.least)).otherwise(none)
+    return F.when(F.regexp_like(text, regex), F.filter(bound(steps, placed), lambda x: F.length(x["value"]) >= pattern.least)).otherwise(none)
+
+
+def without_spans(text: Column, spans: Column, mask: str) -> Column:
+    """``text`` with ``mask`` in place of each of the ``spans`` (start, end), which are sorted by start and may overlap."""
+    def between(pieces: Column, start: Column, end: Column) -> Column:
+        first = F.floor(start / _PIECE).cast("int")
+        near = F.array_join(F.slice(pieces, first + 1, F.floor(end / _PIECE).cast("int") - first + 1), "")
+        return F.when(end > start, F.substring(near, start - first * _PIECE + 1, end - start)).otherwise("")
+
+    def cut(pieces: Column) -> Column:
+        covered = bound(F.transform(spans, lambda s: s["end"]), lambda ends: running(ends, lambda a, b: F.greatest(a, b)))
+        kept = F.zip_with(spans, covered, lambda s, at: F.when(s["end"] <= at, "").otherwise(F.concat(between(pieces, at, s["start"]), F.lit(mask))))
+        return F.concat(F.array_join(kept, ""), between(pieces, F.array_max(F.transform(spans, lambda s: s["end"])), F.length(text)))
+
+    return bound(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_PIECE}}}"), F.lit(0)), cut)
 
 
 def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", repository_col: str = "doc_id",
@@ -108,10 +142,9 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 def mask_secrets(docs: DataFrame, text_col: str = "text", owner_col: str = "source", repository_col: str = "doc_id",
                  example_owners: int = 3, patterns: tuple[Pattern, ...] = PATTERNS + FURTHER_PATTERNS,
                  mask: str = "[removed]") -> DataFrame:
-    """The documents, all columns kept, with every live-looking value replaced by ``mask``.
+    """The documents, all columns kept, with ``mask`` in place of every span that looks live.
 
-    Each pattern is replaced in the whole text, except for the values known to be examples: those
-    are first looked up per document, as a list of what to keep.
+    A span is all that its pattern matches: of an assignment, the keyword goes too. Examples stay.
     """
     names = docs.columns
     rows = saved(docs.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("doc")).withColumn("row", F.monotonically_increasing_id()))
@@ -119,9 +152,6 @@ def mask_secrets(docs: DataFrame, text_col: str = "text", owner_col: str = "sour
     spans_of = scan_secrets(flat, "row", "text", "repository", "source", example_owners, patterns)
     live = spans_of.select("row", F.filter("spans", lambda s: s["live"]).alias("spans")).where(F.size("spans") > 0)
     text = F.col(f"doc.`{text_col}`")
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    cut = F.aggregate("spans", start, lambda have, s: F.when(s["end"] <= have["at"], have).otherwise(F.struct(
-        s["end"].alias("at"), F.concat(have["out"], F.substring(text, have["at"] + 1, F.greatest(s["start"] - have["at"], F.lit(0))), F.lit(mask)).alias("out"))))
-    clean = F.when(F.col("spans").isNull(), text).otherwise(F.concat(cut["out"], F.substring(text, cut["at"] + 1, F.length(text))))
+    clean = F.when(F.col("spans").isNull(), text).otherwise(without_spans(text, F.col("spans"), mask))
     changed = rows.join(live, "row", "left").withColumn("clean", clean)
     return changed.select(*[F.col("clean").alias(c) if c == text_col else F.col(f"doc.`{c}`").alias(c) for c in names])

@@ -1,3 +1,4 @@
+import random
 import re
 
 from pyspark.sql import functions as F
@@ -43,3 +44,19 @@ def test_no_python_runs_and_other_columns_do_not_clash(spark):
     assert secret_scan.mask_secrets(docs).columns == docs.columns
     assert "Python" not in secret_scan.find_candidates(docs)._jdf.queryExecution().toString()
     assert secret_scan.scan_secrets(docs.limit(0)).count() == 0
+
+
+def test_many_secrets_in_one_text(spark):
+    rng = random.Random(3)
+    parts = [rng.choice(["é 😀", "\n", "x" * 5000, "word "]) + f" password=only{i:06}mine " for i in range(3000)]
+    text = "".join(parts)
+    docs = documents(spark, [text, "".join(parts[:130]), "".join(parts[:64])])
+    for r in secret_scan.scan_secrets(docs, patterns=secret_scan.PATTERNS).collect():
+        assert [(s.start, s.rank, s.end) for s in r.spans] == by_hand("".join(parts[:[3000, 130, 64][r.doc_id]]))
+    clean = {r.doc_id: r.text for r in secret_scan.mask_secrets(docs).collect()}
+    assert clean[0] == re.sub(r"password=\w+", "[removed]", text)
+
+
+def test_overlapping_spans_are_masked_together(spark):
+    text = "é token=" + "ab12" * 10 + f"{KEY} end"
+    assert [r.text for r in secret_scan.mask_secrets(documents(spark, [text])).collect()] == ["é [removed] end"]
