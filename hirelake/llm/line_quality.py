@@ -1,6 +1,6 @@
 """Line-first cleaning of text documents.
 
-Every line is judged on its own: too little sentence punctuation or too much of any other, menus
+Every line is judged on its own: too many symbols or repeated exclamation and question marks, menus
 and link bars, and boilerplate phrases. Failing lines are removed, and a document that loses too
 much of its text that way is rejected whole.
 """
