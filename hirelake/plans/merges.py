@@ -37,17 +37,22 @@ def merge_postings(lines: DataFrame, database: str = DEFAULT_DATABASE, table: st
 
 
 def merge_each_file(lines: DataFrame, database: str = DEFAULT_DATABASE, table: str = CURRENT) -> DataFrame:
-    """Start with no rows, merge the posting exports file by file in order of their names, and return the table.
+    """Start with no rows, merge the posting exports in order of their names, and return the table.
 
+    Each merge takes as many files as all merges before it, so however many files there are, stored
+    rows are written again a few times only.
     Versions that a later merge has replaced are removed, but for the last one, which may still be read.
     """
     spark = lines.sparkSession
     ensure_database(spark, database)
     create_empty_table(spark, database, table, schemas.JOB_POSTINGS)
     merged: list[str] = []
-    names = lines_of_kind(lines, "job_postings").select("file_name").distinct().orderBy("file_name")
-    for name, in names.toLocalIterator():
-        merged.append(merge_postings(lines.where(F.col("file_name") == name), database, table))
+    names = [name for name, in lines_of_kind(lines, "job_postings").select("file_name").distinct().orderBy("file_name").toLocalIterator()]
+    done = 0
+    while done < len(names):
+        some = names[done:max(2 * done, 1)]
+        merged.append(merge_postings(lines.where(F.col("file_name").between(some[0], some[-1])), database, table))
+        done += len(some)
         while len(merged) > 2:
             remove_folder(spark, merged.pop(0))
     return spark.table(f"`{database}`.`{table}`")

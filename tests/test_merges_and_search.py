@@ -5,8 +5,10 @@ import os
 import re
 import unicodedata
 from collections import Counter
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 
 from hirelake.plans import merges, search
 from hirelake.sources import csv_loaders
@@ -77,3 +79,13 @@ def test_search_without_postings(spark):
     none = spark.createDataFrame([], "job_id string, title string, description string")
     search.store_index(none, "searched", "nothing")
     assert search.search(spark, ["nurse"], "searched", "nothing").count() == 0
+
+
+def test_many_exports_take_few_merges(spark, monkeypatch):
+    """Made-up exports: each has an id of its own and corrects the one they share."""
+    exports = [lines(spark, f"job_postings/{i:02}.csv", f"job_id,title\nown{i},{i}\nshared,{i}") for i in range(12)]
+    merged, merge = [], merges.merge_postings
+    monkeypatch.setattr(merges, "merge_postings", lambda *given: merged.append(given) or merge(*given))
+    table = merges.merge_each_file(reduce(DataFrame.unionAll, exports), "merged")
+    assert {r.job_id: r.title for r in table.collect()} == {f"own{i}": str(i) for i in range(12)} | {"shared": "11"}
+    assert len(merged) == 5
