@@ -13,6 +13,8 @@ from hirelake.sources.tables import NewVersions, ensure_database
 
 #: How fast repeats of a word saturate, and how much a posting's length counts.
 SATURATION, LENGTH = 1.2, 0.75
+#: Rows of the word index that one task sorts, and one file holds.
+PART_ROWS = 2_000_000
 
 
 def _words(text: Column) -> Column:
@@ -20,6 +22,17 @@ def _words(text: Column) -> Column:
     return F.transform(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), F.lit(0)), lambda w: F.lower(w))
 
 
+def _counted(words: Column) -> Column:
+    """Each different word of an array with its number of occurrences, from the places where the sorted words change."""
+    def runs(w: Column) -> Column:
+        starts = F.filter(F.sequence(F.lit(0), F.size(w) - 1), lambda i: (i == 0) | (F.get(w, i) != F.get(w, i - 1)))
+        return F.transform(F.array(starts), lambda s: F.transform(s, lambda i, k: F.struct(
+            F.get(w, i).alias("word"), (F.coalesce(F.get(s, k + 1), F.size(w)) - i).cast("long").alias("times"))))[0]
+
+    # Inside transform, the sorted array is made once and not again for every place.
+    return F.when(F.size(words) > 0, F.transform(F.array(F.sort_array(words)), runs)[0])
+
+
 def store_index(postings: DataFrame, database: str, name: str = "posting_search") -> None:
     """Store the tables ``{name}_documents`` and ``{name}_words`` for the distinct (job_id, title, description) of ``postings``."""
     ensure_database(postings.sparkSession, database)
@@ -28,11 +41,13 @@ def store_index(postings: DataFrame, database: str, name: str = "posting_search"
     text = F.concat(F.coalesce("title", F.lit("")), F.lit(" "), F.coalesce("description", F.lit("")))
     distinct = postings.select("job_id", "title", "description").distinct()
     # Stored first: ids are given out as rows come, and must be the same in both tables.
-    new.write(distinct.select(F.monotonically_increasing_id().alias("document"), "job_id", "title", _words(text).alias("words")), texts)
-    new.write(new[texts].select("document", "job_id", "title", F.size("words").alias("length")), documents)
-    counts = (new[texts].select("document", F.size("words").alias("length"), F.explode("words").alias("word"))
-              .groupBy("word", "document", "length").agg(F.count(F.lit(1)).alias("times")))
-    new.write(counts.repartitionByRange("word", "document").sortWithinPartitions("word", "document"), words)
+    found = F.transform(F.array(_words(text)), lambda w: F.struct(F.size(w).alias("length"), _counted(w).alias("counts")))[0]
+    new.write(distinct.select(F.monotonically_increasing_id().alias("document"), "job_id", "title", found.alias("_")).select("document", "job_id", "title", "_.*"), texts)
+    new.write(new[texts].select("document", "job_id", "title", "length"), documents)
+    # A document's words are counted in its own row; only the sort sees rows of several documents.
+    rows = new[texts].agg(F.sum(F.size("counts"))).first()[0] or 0
+    counts = new[texts].select("document", "length", F.explode("counts").alias("_")).select("_.word", "document", "length", "_.times")
+    new.write(counts.repartitionByRange(rows // PART_ROWS + 1, "word", "document").sortWithinPartitions("word", "document"), words)
     new.publish(documents, words)
     new.discard(texts)
 

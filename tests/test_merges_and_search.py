@@ -89,3 +89,14 @@ def test_many_exports_take_few_merges(spark, monkeypatch):
     table = merges.merge_each_file(reduce(DataFrame.unionAll, exports), "merged")
     assert {r.job_id: r.title for r in table.collect()} == {f"own{i}": str(i) for i in range(12)} | {"shared": "11"}
     assert len(merged) == 5
+
+
+def test_word_index_is_sorted_in_bounded_parts(spark, monkeypatch):
+    monkeypatch.setattr(search, "PART_ROWS", 20)
+    texts = [" ".join(f"w{i % k}" for i in range(30)) for k in range(1, 12)] + [""]
+    search.store_index(spark.createDataFrame([(str(i), None, t) for i, t in enumerate(texts)], "job_id string, title string, description string"), "searched", "parts")
+    index = spark.table("searched.parts_words")
+    stored = index.join(spark.table("searched.parts_documents").select("document", "job_id"), "document")
+    assert {(r.job_id, r.word): (r.times, r.length) for r in stored.collect()} == {
+        (str(i), w): (n, 30) for i, t in enumerate(texts) for w, n in Counter(t.split()).items()}
+    assert len(index.inputFiles()) > 2
