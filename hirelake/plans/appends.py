@@ -25,6 +25,8 @@ from hirelake.sources.tables import create_empty_table, ensure_database, fresh_s
 #: The partition column of a table that files are added to.
 SOURCE = "loaded_from"
 LEDGER = "load_ledger"
+#: Files of one kind whose rows are written before the first of them is added.
+TOGETHER = 16
 LEDGER_SCHEMA = "file_name string, table_name string, status string, added_rows long, table_rows long, error string, loaded_at timestamp"
 
 #: The table that each kind of export file is added to, with its columns.
@@ -62,31 +64,46 @@ def open_table(spark: SparkSession, database: str, kind: str, empty: bool = Fals
     return qualified
 
 
-def append_lines(lines: DataFrame, file_name: str, kind: str, database: str = DEFAULT_DATABASE) -> dict:
-    """Add the rows of one export file, given as ``(file_name, line_no, line)``, to the table of its kind.
+def append_files(files: dict[str, DataFrame], kind: str, database: str = DEFAULT_DATABASE) -> list[dict]:
+    """Add export files of one kind, each given as its name and ``(file_name, line_no, line)``, to the table of that kind.
 
-    Returns the ledger's entry. Its status is ``loaded``, ``failed`` if the file breaks the rules of its
-    kind, or ``skipped`` if it was loaded before; the last two leave the table as it was.
+    The folders of several files are written at the same time; then the files are added one by one, in
+    the given order. Returns the ledger's entries. A file's status is ``loaded``, ``failed`` if it breaks
+    the rules of its kind, or ``skipped`` if it was loaded before; the last two leave the table as it was.
     """
-    spark = lines.sparkSession
+    spark = next(iter(files.values())).sparkSession
     ensure_database(spark, database)
-    table = open_table(spark, database, kind)
-    entry = {"file_name": file_name, "table_name": TARGETS[kind][0], "status": "skipped", "added_rows": 0, "error": None}
-    if spark.table(table).where(F.col(SOURCE) == file_name).isEmpty():
-        folder = fresh_subdir(table_location(spark, database, entry["table_name"]), "load")
+    table, (name, schema) = open_table(spark, database, kind), TARGETS[kind]
+    stored = spark.table(table)
+    before = {r[0] for r in stored.where(F.col(SOURCE).isin(*files)).select(SOURCE).distinct().collect()}
+    location, table_rows = table_location(spark, database, name), stored.count()
+    entries = {file: {"file_name": file, "table_name": name, "status": "skipped", "added_rows": 0, "error": None} for file in files}
+    folders = {file: fresh_subdir(location, "load") for file in files if file not in before}
+
+    def write(file: str) -> None:
         try:
-            _rows_of(lines, kind).write.parquet(folder)
+            _rows_of(files[file], kind).write.parquet(folders[file])
         except PySparkException as problem:
-            entry |= {"status": "failed", "error": str(problem).partition("\n")[0][:1000]}
+            entries[file] |= {"status": "failed", "error": str(problem).partition("\n")[0][:1000]}
         else:
-            spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION ({SOURCE} = {_quoted(file_name)}) LOCATION {_quoted(folder)}")
-            entry |= {"status": "loaded", "added_rows": spark.read.schema(TARGETS[kind][1]).parquet(folder).count()}
-    entry |= {"table_rows": spark.table(table).count(), "loaded_at": datetime.datetime.now()}
+            entries[file] |= {"status": "loaded", "added_rows": spark.read.schema(schema).parquet(folders[file]).count()}
+
+    run_concurrently([lambda file=file: write(file) for file in folders], workers=4)
+    for file, entry in entries.items():
+        if entry["status"] == "loaded":
+            spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION ({SOURCE} = {_quoted(file)}) LOCATION {_quoted(folders[file])}")
+        table_rows += entry["added_rows"]
+        entry |= {"table_rows": table_rows, "loaded_at": datetime.datetime.now()}
     with _ledger_lock:  # writers of one table would remove each other's unfinished files
         if not spark.catalog.tableExists(f"`{database}`.`{LEDGER}`"):
             create_empty_table(spark, database, LEDGER, LEDGER_SCHEMA)
-        insert_rows(spark, database, LEDGER, [tuple(entry.values())], list(entry))
-    return entry
+        insert_rows(spark, database, LEDGER, [tuple(e.values()) for e in entries.values()], list(next(iter(entries.values()))))
+    return list(entries.values())
+
+
+def append_lines(lines: DataFrame, file_name: str, kind: str, database: str = DEFAULT_DATABASE) -> dict:
+    """``append_files`` for one file; returns its entry in the ledger."""
+    return append_files({file_name: lines}, kind, database)[0]
 
 
 def append_file(spark: SparkSession, path: str, kind: str, database: str = DEFAULT_DATABASE) -> dict:
@@ -98,7 +115,7 @@ def append_file(spark: SparkSession, path: str, kind: str, database: str = DEFAU
 def append_exports(csv_lines: DataFrame, json_lines: DataFrame, database: str = DEFAULT_DATABASE) -> DataFrame:
     """Start with empty tables, add every export file in order of its name, and return the ledger.
 
-    Files of one kind are loaded one after another, different kinds at the same time.
+    Files of one kind are added one after another, different kinds at the same time.
     The ledger has (file_name, table_name, status, added_rows, table_rows, error, loaded_at). Files of
     unknown kinds are passed over.
     """
@@ -113,8 +130,9 @@ def append_exports(csv_lines: DataFrame, json_lines: DataFrame, database: str =
         waiting.setdefault((kind, side), []).append(name)
 
     def load(kind: str, side: int, names: list[str]) -> None:
-        for name in names:
-            append_lines((csv_lines, json_lines)[side].where(F.col("file_name") == name), name, kind, database)
+        lines = (csv_lines, json_lines)[side]
+        for i in range(0, len(names), TOGETHER):
+            append_files({name: lines.where(F.col("file_name") == name) for name in names[i:i + TOGETHER]}, kind, database)
 
     run_concurrently([lambda key=key, names=names: load(*key, names) for key, names in waiting.items()])
     return spark.table(f"`{database}`.`{LEDGER}`")
